@@ -169,3 +169,19 @@ STORED: dict[str, StructType] = {
     )
     for table, schema in RAW.items()
 }
+
+# Raw tables with money and rates as exact decimals (flags stay boolean): the
+# declared schema for reading exported CSV files back without float noise.
+TYPED: dict[str, StructType] = {
+    table: StructType(
+        [
+            StructField(
+                f.name,
+                MONEY if f.name in MONEY_COLUMNS.get(table, ()) else RATE if f.name in RATE_COLUMNS.get(table, ()) else f.dataType,
+                True,
+            )
+            for f in schema.fields
+        ]
+    )
+    for table, schema in RAW.items()
+}

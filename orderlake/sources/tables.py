@@ -48,3 +48,21 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | tuple[str, ...]
     cols = list(columns) if key in columns else [key, *columns]
     out = df.select(*cols).distinct()
     return out if key in columns else out.select(*columns)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table read as a stream of arriving files under its declared schema.
+
+    A table kept as a folder of part files is streamed as it grows.  A table
+    kept as a single file is streamed from its folder, filtered to that file
+    name (a streaming source must be a folder).
+    """
+    import os
+
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(RAW[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
