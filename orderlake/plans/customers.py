@@ -50,12 +50,12 @@ def _key_edges(nodes: DataFrame, key: str) -> DataFrame:
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Accounts linked through a shared email or the same name and postal code, transitively."""
+    # concat is NULL when the name or the postal code is NULL, so such rows never link.
     nodes = customers.select(
         "customer_id",
         email_key().alias("email_key"),
-        F.when(F.col("zip_code").isNotNull(), F.concat_ws("\u0001", name_key(), F.col("zip_code"))).alias("name_zip"),
+        F.concat(name_key(), F.lit("\u0001"), F.col("zip_code")).alias("name_zip"),
     ).where(F.col("customer_id").isNotNull())
-    nodes = nodes.withColumn("name_zip", F.when(name_key().isNotNull(), F.col("name_zip")))
     edges = _key_edges(nodes, "email_key").union(_key_edges(nodes, "name_zip"))
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
