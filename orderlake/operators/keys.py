@@ -29,14 +29,24 @@ def not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str)
 
     A NULL among the parent keys makes every comparison unknown, so nothing is
     returned; a NULL child key is returned only when the parent is empty.
-    Spark plans this as a null-aware anti join.
+    Spark's SQL ``NOT IN`` plans a null-aware join that broadcasts the whole
+    parent; here the match is an ordinary left anti join (shuffled or
+    broadcast as the planner decides from sizes) and the two NULL rules come
+    from a one-row summary of the parent.
     """
-    spark = child.sparkSession
-    c = f"_child_{id(child)}"
-    p = f"_parent_{id(parent)}"
-    child.createOrReplaceTempView(c)
-    parent.createOrReplaceTempView(p)
-    return spark.sql(f"SELECT * FROM {c} WHERE `{child_key}` NOT IN (SELECT `{parent_key}` FROM {p})")
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    summary = keys.agg(
+        F.count(F.lit(1)).alias("_parent_rows"), F.count_if(F.col("_parent_key").isNull()).alias("_parent_nulls")
+    )
+    unmatched = child.join(
+        keys.where(F.col("_parent_key").isNotNull()).distinct(), F.col(child_key) == F.col("_parent_key"), "left_anti"
+    )
+    # summary has exactly one row.
+    return (
+        unmatched.crossJoin(F.broadcast(summary))
+        .where((F.col("_parent_nulls") == 0) & (F.col(child_key).isNotNull() | (F.col("_parent_rows") == 0)))
+        .drop("_parent_rows", "_parent_nulls")
+    )
 
 
 def copies_by_key(df: DataFrame, key: str) -> DataFrame:

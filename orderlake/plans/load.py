@@ -26,23 +26,30 @@ def _rows(check: str, subject: str, df: DataFrame) -> DataFrame:
 
 
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """All load checks as ``(check_name, subject, n)``: 32 rows, zeros included."""
+    """All load checks as ``(check_name, subject, n)``: 32 rows, zeros included.
+
+    Per table, the row count and the NULL counts come from one aggregation
+    (one scan); key and unique checks are grouped counts with map-side partial
+    aggregation; orphans are left anti joins on the key.
+    """
     parts = []
     for t in TABLES:
-        parts.append(_rows("row_count", t, tables[t]))
+        cols = REQUIRED[t]
+        stats = tables[t].agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        long = stats.unpivot([], ["row_count", *cols], "column_name", "n")
+        is_count = F.col("column_name") == "row_count"
+        parts.append(
+            long.select(
+                F.when(is_count, F.lit("row_count")).otherwise(F.lit("null_required")).alias("check_name"),
+                F.when(is_count, F.lit(t)).otherwise(F.concat(F.lit(f"{t}."), "column_name")).alias("subject"),
+                F.col("n").cast("bigint").alias("n"),
+            )
+        )
     for t in TABLES:
         key = PRIMARY_KEYS[t]
         counts = tables[t].groupBy(key).agg(F.count(F.lit(1)).alias("c"))
         bad = counts.where((F.col("c") > 1) | F.col(key).isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
         parts.append(bad.select(F.lit("duplicate_key").alias("check_name"), F.lit(t).alias("subject"), F.col("n").cast("bigint")))
-    for t in TABLES:
-        cols = REQUIRED[t]
-        nulls = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        parts.append(
-            nulls.unpivot([], list(cols), "column_name", "n").select(
-                F.lit("null_required").alias("check_name"), F.concat(F.lit(f"{t}."), "column_name").alias("subject"), "n"
-            )
-        )
     for t, c in UNIQUE:
         counts = tables[t].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("c"))
         bad = counts.where(F.col("c") > 1).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
