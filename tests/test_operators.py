@@ -92,3 +92,39 @@ def test_orphans_skip_null_keys(spark):
     child = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k long")
     parent = spark.createDataFrame([(1,), (None,)], "k long")
     assert sorted(r.k for r in orphans(child, "k", parent, "k").collect()) == [2, 2]
+
+
+def _pairs_brute_force(lines, min_orders):
+    from itertools import combinations
+
+    baskets = {}
+    for _item, order, product in lines:
+        baskets.setdefault(order, set()).add(product)
+    per_product, pairs = {}, {}
+    for products in baskets.values():
+        for p in products:
+            per_product[p] = per_product.get(p, 0) + 1
+        for a, b in combinations(sorted(products), 2):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+    return {k: (v, per_product[k[0]], per_product[k[1]]) for k, v in pairs.items() if v >= min_orders}
+
+
+def test_pair_affinity_with_large_baskets_matches_brute_force(spark):
+    from orderlake.plans.baskets import product_pair_affinity
+
+    rnd = random.Random(11)
+    lines, item = [], 0
+    for order in range(400):
+        size = 60 if order < 6 else rnd.randint(1, 5)  # six very large baskets
+        for product in rnd.sample(range(1, 80), size):
+            item += 1
+            lines.append((item, order, product))
+    rows = [(i, o, p, 1, 1.0, 0.0, 1.0) for i, o, p in lines]
+    df = spark.createDataFrame(rows, "item_id long, order_id long, product_id long, quantity long, unit_price double, discount double, subtotal double")
+    for large_basket in (10, 1000):
+        got = {
+            (r.product_a, r.product_b): (r.pair_orders, r.orders_a, r.orders_b)
+            for r in product_pair_affinity(df, min_orders=4, large_basket=large_basket).collect()
+        }
+        assert got == _pairs_brute_force(lines, 4)
+    assert got
