@@ -111,6 +111,16 @@ def run_export_tables_csv(spark, data_dir):
     return export_tables_csv(spark, tables, folder)
 
 
+def read_csv_tables(spark: SparkSession, csv_dir: str, folders: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The five tables from CSV folders below ``csv_dir`` under their declared raw schemas.
+
+    ``folders`` maps a table name to its folder name when they differ (the
+    generator names the order headers folder ``orders``).
+    """
+    folders = folders or {}
+    return {t: read_csv(spark, f"{csv_dir.rstrip('/')}/{folders.get(t, t)}", RAW[t]) for t in TABLES}
+
+
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
     """The product catalogue from CSV files under its declared typed schema (money as decimals)."""
     from orderlake.schemas import TYPED

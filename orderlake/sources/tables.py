@@ -66,3 +66,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def register_views(tables: dict[str, DataFrame], prefix: str = "") -> None:
+    """Register each table as a temporary view named ``prefix + table`` for Spark SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+
+
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, prefix: str = "") -> DataFrame:
+    """Run SQL text over the given tables, registered as views under their names."""
+    register_views(tables, prefix)
+    return spark.sql(sql)
