@@ -166,18 +166,25 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
         "_day",
         F.lag("order_id").over(inner).alias("_prev_id"),
         F.lag("order_date").over(inner).alias("_prev_date"),
+        F.lead("order_id").over(inner).isNull().alias("_is_last"),
     )
-    days = heads.groupBy("customer_id", "_day").agg(F.max(F.struct("order_date", "order_id")).alias("_last"))
+    # One row per customer and day: that day's last order, carried to the next day with orders.
     day_order = Window.partitionBy("customer_id").orderBy("_day")
-    carry = days.select("customer_id", "_day", F.lag("_last").over(day_order).alias("_carry"))
-    joined = with_prev.join(carry, ["customer_id", "_day"])
-    prev_id = F.coalesce("_prev_id", F.col("_carry.order_id"))
-    prev_date = F.coalesce("_prev_date", F.col("_carry.order_date"))
-    return joined.where(prev_id.isNotNull()).select(
+    carry = with_prev.where("_is_last").select(
+        "customer_id",
+        "_day",
+        F.lag("order_id").over(day_order).alias("_carry_id"),
+        F.lag("order_date").over(day_order).alias("_carry_date"),
+    )
+    firsts = with_prev.where(F.col("_prev_id").isNull()).join(carry, ["customer_id", "_day"]).select(
+        "order_id", "customer_id", "order_date", F.col("_carry_id").alias("_prev_id"), F.col("_carry_date").alias("_prev_date")
+    )
+    rest = with_prev.where(F.col("_prev_id").isNotNull()).select("order_id", "customer_id", "order_date", "_prev_id", "_prev_date")
+    return firsts.unionByName(rest).where(F.col("_prev_id").isNotNull()).select(
         "order_id",
         "customer_id",
-        prev_id.alias("prev_order_id"),
-        whole_seconds_between(F.col("order_date"), prev_date).alias("gap_seconds"),
+        F.col("_prev_id").alias("prev_order_id"),
+        whole_seconds_between("order_date", "_prev_date").alias("gap_seconds"),
     )
 
 

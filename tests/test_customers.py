@@ -52,3 +52,34 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     want = _clusters_brute_force([r.asDict() for r in customers.collect()])
     assert got == want
     assert got
+
+
+def test_days_between_orders_with_a_hot_customer(spark):
+    import datetime as dt
+    import random
+
+    from orderlake.plans.customers import days_between_orders
+    from orderlake.schemas import RAW
+
+    rnd = random.Random(2)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for oid in range(1, 1501):
+        cust = 1 if oid % 3 == 0 else rnd.randint(2, 60)
+        when = base + dt.timedelta(seconds=rnd.randint(0, 86400 * 40)) if oid % 7 else base + dt.timedelta(days=3)
+        rows.append((oid, cust, when))
+    rows.append((2000, None, base))
+    fields = {f.name: None for f in RAW["order_headers"].fields}
+    data = [tuple({**fields, "order_id": o, "customer_id": c, "order_date": t, "subtotal": 0.0, "total_amount": 0.0}[f] for f in fields) for o, c, t in rows]
+    df = spark.createDataFrame(data + data[:10], RAW["order_headers"])
+    got = {r.order_id: (r.prev_order_id, r.gap_seconds) for r in days_between_orders(df).collect()}
+    want = {}
+    by_customer = {}
+    for o, c, t in rows:
+        if c is not None:
+            by_customer.setdefault(c, []).append((t, o))
+    for seq in by_customer.values():
+        seq.sort()
+        for (t0, o0), (t1, o1) in zip(seq, seq[1:]):
+            want[o1] = (o0, int((t1 - t0).total_seconds()))
+    assert got == want
