@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import ensure_checkpoint_dir
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (u, v) with u > v, self-loops and repeats removed."""
@@ -48,6 +50,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``edges`` has columns ``u`` and ``v`` (bigint).  Isolated nodes do not
     appear, since they have no edge.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _ROW_BITS = 33
@@ -22,6 +24,7 @@ _ROW_BITS = 33
 def global_positions(df: DataFrame, order_by: list[Column], position_col: str = "position", partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based position column following ``order_by``, which must be a total order."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.positions import global_positions
+from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.tables import read_table, unique_rows
 
 
@@ -64,6 +65,7 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20, large_basket:
     The counts are exact either way.  The distinct (order, product) table is
     checkpointed once, since every branch reads it.
     """
+    ensure_checkpoint_dir(items.sparkSession)
     baskets = (
         unique_rows(items, "order_items", ["item_id", "order_id", "product_id"])
         .select("order_id", "product_id")

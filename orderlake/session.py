@@ -24,18 +24,26 @@ RECOMMENDED_CONF = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for this session."""
+    """The cluster's shared checkpoint folder, as configured for this session.
+
+    When the session names none, the folder ``_checkpoints`` below the SQL
+    warehouse folder (the session's shared table storage) is used and set as
+    the checkpoint folder, so ``DataFrame.checkpoint`` writes there too.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        if not found:
+            found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
     return str(found).rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a shared folder to write to."""
+    shared_root(spark)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{shared_root(spark)}/orderlake/{job}/{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import FLAG_COLUMNS, PRIMARY_KEYS, STORED, TABLES
+from orderlake.session import ensure_checkpoint_dir
 
 
 class RefusedBatch(ValueError):
@@ -111,5 +112,6 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, location: str, table: st
     path = stored_path(location, table)
     current = read_if_stored(spark, path, STORED[table])
     merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+    ensure_checkpoint_dir(spark)
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
     return spark.read.schema(STORED[table]).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import cents, full_name
 from orderlake.schemas import MONEY_SUM, RAW
+from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.stored import read_if_stored
 from orderlake.sources.tables import stream_table, unique_rows
 
@@ -38,6 +39,7 @@ def _upsert_sink(path: str, keys: list[str], schema: str):
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
         current = read_if_stored(spark, path, schema)
         merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
