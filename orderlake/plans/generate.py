@@ -9,8 +9,9 @@ cents and times in microseconds, so no float rounding is involved.
 * Each order gets 1-5 different products, sampled without replacement by
   Floyd's algorithm (Bentley and Floyd, "A Sample of Brilliance", CACM 1987)
   inside an ``aggregate`` over a ``sequence``: no cross join, no retry loop.
-* Line and payment ids run 1..M without gaps, from a range-partitioned
-  numbering (never a single-partition window).
+* Line and payment ids run 1..M without gaps: each order's number of lines
+  and payments is a draw on its id, so its first child id is a prefix sum
+  over blocks of consecutive orders (never a single-partition window).
 * SKU and transaction codes are unique by construction: the id is permuted by
   an affine map modulo the number of codes and written in the code's digits
   and letters.
@@ -21,11 +22,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.positions import global_positions
 from orderlake.schemas import CATEGORIES, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, RAW, TABLES
+from orderlake.session import ensure_checkpoint_dir
 
 # Word lists for generated text (invented names and places, US state names).
 FIRST_NAMES = ("Ada", "Bo", "Cy", "Dee", "Eli", "Fay", "Gus", "Hal", "Ivy", "Jo", "Kai", "Lu", "Max", "Nia", "Oto", "Pia", "Quin", "Rae", "Sol", "Tia", "Uma", "Vic", "Wes", "Xia", "Yul", "Zed")
@@ -187,6 +188,32 @@ def _order_heads(spark: SparkSession, cfg: GenerationConfig) -> DataFrame:
     )
 
 
+MAX_BLOCKS = 4096
+
+
+def first_child_ids(parents: DataFrame, key: str, count: Column, n_parents: int) -> DataFrame:
+    """For parents keyed 1..n, the id of each parent's first child when children are numbered 1..M.
+
+    Child ids follow parent ids, so a parent's first id is one plus the number
+    of children of all smaller parents: a prefix sum.  Parents are cut into at
+    most ``MAX_BLOCKS`` contiguous blocks; a window inside each block (one task
+    per block) gives the prefix within the block, and the block totals, a
+    table of at most ``MAX_BLOCKS`` rows, give each block's offset.
+    """
+    size = max(1, -(-n_parents // MAX_BLOCKS))
+    with_block = parents.select(key, count.alias("_children"), ((F.col(key) - 1) / F.lit(size)).cast("bigint").alias("_block"))
+    inside = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    local = with_block.withColumn("_before", F.coalesce(F.sum("_children").over(inside), F.lit(0)))
+    totals = with_block.groupBy("_block").agg(F.sum("_children").alias("_total"))
+    offsets = totals.select(
+        "_block",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    return local.join(F.broadcast(offsets), "_block").select(
+        key, (F.col("_offset") + F.col("_before") + F.lit(1)).alias("_first_id")
+    )
+
+
 def sample_products(seed: int, key: Column, k: Column, n: int) -> Column:
     """``k`` distinct product ids from 1..n for each row, by Floyd's algorithm over ``sequence(n-k+1, n)``."""
     steps = F.when(k > 0, F.sequence(F.lit(n) - k + 1, F.lit(n))).otherwise(F.array().cast("array<bigint>"))
@@ -210,7 +237,8 @@ def gen_order_items(orders: DataFrame, products: DataFrame, cfg: GenerationConfi
     priced = picks.select("order_id", "pos", "product_id", quantity.alias("quantity"), discount.alias("discount")).join(
         prices, "product_id"
     ).withColumn("unit_price", unit)
-    numbered = global_positions(priced, [F.col("order_id").asc(), F.col("pos").asc()], "item_id")
+    firsts = first_child_ids(orders, "order_id", count, cfg.orders)
+    numbered = priced.join(firsts, "order_id").withColumn("item_id", F.col("_first_id") + F.col("pos"))
     return numbered.select(
         "item_id",
         "order_id",
@@ -257,7 +285,8 @@ def gen_payments(orders: DataFrame, cfg: GenerationConfig) -> DataFrame:
         F.array(F.struct(F.lit(0).alias("leg"), single_date.alias("at"), total.alias("amount"), choice(s, "pstatus", PAYMENT_STATUSES, o).alias("status")))
     )
     rows = orders.select("order_id", F.explode(legs).alias("p")).select("order_id", "p.*")
-    numbered = global_positions(rows, [F.col("order_id").asc(), F.col("leg").asc()], "payment_id")
+    firsts = first_child_ids(orders, "order_id", F.when(split, F.lit(2)).otherwise(F.lit(1)), cfg.orders)
+    numbered = rows.join(firsts, "order_id").withColumn("payment_id", F.col("_first_id") + F.col("leg"))
     lag = draw_range(s, "lag", 1, 600 * 1_000_000, F.col("payment_id"))
     return numbered.select(
         "payment_id",
@@ -272,12 +301,18 @@ def gen_payments(orders: DataFrame, cfg: GenerationConfig) -> DataFrame:
 
 
 def generate_tables(spark: SparkSession, cfg: GenerationConfig) -> dict[str, DataFrame]:
-    """The five mutually consistent tables (lazy; lines and payments are numbered on the way)."""
+    """The five mutually consistent tables.
+
+    Lines feed the order totals and the orders feed the payments, so both are
+    checkpointed once to the shared folder instead of being recomputed for
+    every table that depends on them.
+    """
+    ensure_checkpoint_dir(spark)
     customers = gen_customers(spark, cfg)
     products = gen_products(spark, cfg)
     heads = _order_heads(spark, cfg)
-    items = gen_order_items(heads, products, cfg)
-    orders = gen_orders(heads, items)
+    items = gen_order_items(heads, products, cfg).checkpoint(eager=True)
+    orders = gen_orders(heads, items).checkpoint(eager=True)
     payments = gen_payments(orders, cfg)
     return {"customers": customers, "products": products, "order_headers": orders, "order_items": items, "payments": payments}
 
