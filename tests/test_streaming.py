@@ -28,14 +28,14 @@ def test_paid_per_order_stream_equals_batch(spark, data_root, scratch):
 
 
 def test_incremental_load_resumes_from_progress(spark, data_root, scratch):
-    payments = read_table(spark, f"{data_root}/sf0.001", "payments").withColumn("_h", F.date_format("recorded_at", "yyyyMMdd"))
+    payments = read_table(spark, f"{data_root}/sf0.001", "payments").withColumn("day", F.date_format("recorded_at", "yyyyMMdd"))
     landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
-    payments.where("_h < '20250701'").write.partitionBy("_h").parquet(landing)
+    payments.where("day < '20250701'").write.partitionBy("day").parquet(landing)
     incremental_load(spark, landing, table, ck, max_files_per_trigger=50)
     half = spark.read.parquet(table).count()
-    payments.where("_h >= '20250701'").write.mode("append").partitionBy("_h").parquet(landing)
+    payments.where("day >= '20250701'").write.mode("append").partitionBy("day").parquet(landing)
     incremental_load(spark, landing, table, ck, max_files_per_trigger=50)
     stored = spark.read.schema(RAW["payments"]).parquet(table)
     assert 0 < half < stored.count() == payments.count()
-    assert_same_rows(stored.collect(), payments.drop("_h").collect())
+    assert_same_rows(stored.collect(), payments.drop("day").collect())
     assert os.path.isdir(f"{ck}/offsets")
