@@ -8,8 +8,9 @@ are written parents first (customers, products, orders, lines, payments).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.schemas import FLAG_COLUMNS, PRIMARY_KEYS, STORED, TABLES
 from orderlake.session import ensure_checkpoint_dir
@@ -42,10 +43,13 @@ def read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(STORED[table]).parquet(stored_path(location, table))
 
 
-def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str, schema, base_path: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been stored there yet."""
+    reader = spark.read.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -99,19 +103,70 @@ def append_batch(spark: SparkSession, batch: DataFrame, location: str, table: st
     typed.write.mode("append").parquet(path)
 
 
-def merge_by_key(spark: SparkSession, batch: DataFrame, location: str, table: str) -> DataFrame:
+def merge_by_key(
+    spark: SparkSession,
+    batch: DataFrame,
+    location: str,
+    table: str,
+    partition_by: Column | None = None,
+    key_stays_in_partition: bool = False,
+) -> None:
     """Upsert ``batch`` into a stored table: new keys are inserted, stored keys replaced.
 
     Copies of a key inside the batch are reduced to one first, so re-sent and
-    re-run batches never add rows.  The merged state is checkpointed to the
-    shared folder before it replaces the stored table, so the write never reads
-    the files it is replacing.  Returns the stored table after the merge.
+    re-run batches never add rows.  Read the result with :func:`read_merged`.
+
+    Without ``partition_by`` the whole table is rewritten.  With it (for
+    example the date of ``recorded_at``), the table is stored in partition
+    folders ``_part=<value>``; a merge reads only the key and partition
+    columns of the stored table to find the partitions holding the batch's
+    keys, and rewrites only those partitions and the batch's own (dynamic
+    partition overwrite), so a daily batch costs about one day of data rather
+    than the whole history.  Only when a key moves out of a partition that it
+    alone filled is the whole table rewritten.  With
+    ``key_stays_in_partition`` (every version of a key has the same partition
+    value, as when versions are identical copies) only the batch's own
+    partitions are read and rewritten, and the stored keys need no scan.  The
+    rows to write are
+    checkpointed to the shared folder first, so the write never reads the
+    files it replaces.
     """
     key = PRIMARY_KEYS[table]
     incoming = to_stored(batch, table).dropDuplicates([key])
     path = stored_path(location, table)
-    current = read_if_stored(spark, path, STORED[table])
-    merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
     ensure_checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    return spark.read.schema(STORED[table]).parquet(path)
+    if partition_by is None:
+        current = read_if_stored(spark, path, STORED[table])
+        merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        return
+
+    schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
+    incoming = incoming.withColumn("_part", partition_by.cast("string"))
+    writer_mode = "dynamic"
+    if key_stays_in_partition:
+        # Partition values are few (one per day, say): collect them and read only those folders.
+        touched = sorted(r[0] for r in incoming.select("_part").distinct().collect())
+        current = read_if_stored(spark, f"{path}/_part={{{','.join(touched)}}}", schema, base_path=path)
+        merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+        rows = merged.checkpoint(eager=True)
+    else:
+        current = read_if_stored(spark, path, schema)
+        if current is None:
+            rows = incoming.checkpoint(eager=True)
+        else:
+            holding = current.select(key, "_part").join(incoming.select(key), key, "left_semi").select("_part")
+            touched = {r[0] for r in holding.union(incoming.select("_part")).distinct().collect()}
+            kept = current.where(F.col("_part").isin(*touched)).join(incoming.select(key), key, "left_anti")
+            rows = kept.unionByName(incoming).checkpoint(eager=True)
+            if touched - {r[0] for r in rows.select("_part").distinct().collect()}:
+                # A dynamic overwrite cannot remove a partition that is left empty: rewrite everything.
+                rows = current.join(incoming.select(key), key, "left_anti").unionByName(incoming).checkpoint(eager=True)
+                writer_mode = "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", writer_mode).partitionBy("_part").parquet(path)
+
+
+def read_merged(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A table written by :func:`merge_by_key`, partitioned or not, under its stored schema."""
+    schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
+    return spark.read.schema(schema).parquet(stored_path(location, table)).drop("_part")

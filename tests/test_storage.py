@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.plans.load import export_tables_csv, read_products_csv
 from pyspark.sql.types import StructType
 from orderlake.sources.csv import read_csv, write_csv
-from orderlake.sources.stored import RefusedBatch, append_batch, merge_by_key, read_stored, rebuild_tables
+from orderlake.sources.stored import RefusedBatch, append_batch, merge_by_key, read_merged, read_stored, rebuild_tables
 from tests.fixtures import small_tables
 
 
@@ -86,6 +86,30 @@ def test_merge_is_idempotent_and_replaces_by_key(spark, scratch):
     merge_by_key(spark, pay.where("payment_id >= 3"), scratch, "payments")
     changed = pay.where("payment_id = 1").withColumn("status", F.lit("Refunded"))
     merge_by_key(spark, changed, scratch, "payments")
-    once = sorted(map(tuple, merge_by_key(spark, changed, scratch, "payments").collect()))
+    merge_by_key(spark, changed, scratch, "payments")
+    once = sorted(map(tuple, read_merged(spark, scratch, "payments").collect()))
     assert len(once) == 6
     assert {r[0]: r[5] for r in once}[1] == "Refunded"
+
+
+def test_partitioned_merge_rewrites_by_key_wherever_it_is(spark, scratch):
+    pay = small_tables(spark)["payments"]
+    part = F.to_date("recorded_at")
+    merge_by_key(spark, pay.where("payment_id <= 3"), scratch, "payments", partition_by=part)
+    merge_by_key(spark, pay.where("payment_id >= 3"), scratch, "payments", partition_by=part)
+    # A later version of payment 1 lands on another day: the old row must go.
+    moved = pay.where("payment_id = 1").withColumn("recorded_at", F.col("recorded_at") + F.expr("INTERVAL 9 DAYS"))
+    merge_by_key(spark, moved, scratch, "payments", partition_by=part)
+    merge_by_key(spark, moved, scratch, "payments", partition_by=part)
+    rows = read_merged(spark, scratch, "payments").collect()
+    assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
+    assert {r.payment_id: r.recorded_at.day for r in rows}[1] == 10
+
+
+def test_merge_with_keys_fixed_to_a_partition(spark, scratch):
+    pay = small_tables(spark)["payments"]
+    part = F.to_date("recorded_at")
+    for ids in ("payment_id <= 2", "payment_id >= 2", "payment_id <= 2"):
+        merge_by_key(spark, pay.where(ids), scratch, "payments", partition_by=part, key_stays_in_partition=True)
+    rows = read_merged(spark, scratch, "payments").collect()
+    assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
