@@ -54,9 +54,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = _canonical(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so equal sizes and an empty difference mean equal sets.
+        changed = nxt.count() != current.count() or nxt.exceptAll(current).limit(1).count() > 0
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

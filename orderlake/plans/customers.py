@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import cents, cents_sum, email_key, full_name, month_start, name_key, whole_seconds_between
+from orderlake.functions import cents_sum, email_key, full_name, month_start, name_key, whole_seconds_between
 from orderlake.operators.components import connected_components
 from orderlake.operators.positions import global_positions
 from orderlake.plans.report import paid_per_order

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.keys import copies_by_key, not_in, orphans, repeated_keys, repeated_values
 from orderlake.schemas import FOREIGN_KEYS, ORDER_STATUSES, PAYMENT_STATUSES, PRIMARY_KEYS, REQUIRED, TABLES, UNIQUE
-from orderlake.sources.tables import read_table, read_tables, unique_rows
+from orderlake.sources.tables import read_tables, unique_rows
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
