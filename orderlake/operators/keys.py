@@ -32,21 +32,15 @@ def not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str)
     Spark's SQL ``NOT IN`` plans a null-aware join that broadcasts the whole
     parent; here the match is an ordinary left anti join (shuffled or
     broadcast as the planner decides from sizes) and the two NULL rules come
-    from a one-row summary of the parent.
+    from two scalar subqueries over the parent.
     """
     keys = parent.select(F.col(parent_key).alias("_parent_key"))
-    summary = keys.agg(
-        F.count(F.lit(1)).alias("_parent_rows"), F.count_if(F.col("_parent_key").isNull()).alias("_parent_nulls")
-    )
+    parent_rows = keys.agg(F.count(F.lit(1))).scalar()
+    parent_nulls = keys.agg(F.count_if(F.col("_parent_key").isNull())).scalar()
     unmatched = child.join(
         keys.where(F.col("_parent_key").isNotNull()).distinct(), F.col(child_key) == F.col("_parent_key"), "left_anti"
     )
-    # summary has exactly one row.
-    return (
-        unmatched.crossJoin(F.broadcast(summary))
-        .where((F.col("_parent_nulls") == 0) & (F.col(child_key).isNotNull() | (F.col("_parent_rows") == 0)))
-        .drop("_parent_rows", "_parent_nulls")
-    )
+    return unmatched.where((parent_nulls == 0) & (F.col(child_key).isNotNull() | (parent_rows == 0)))
 
 
 def copies_by_key(df: DataFrame, key: str) -> DataFrame:

@@ -35,12 +35,9 @@ def heavy_hitter_products(items: DataFrame, threshold: float = 0.01) -> DataFram
     per_product = unique_rows(items, "order_items", ["item_id", "product_id"]).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("est_lines")
     )
-    total = per_product.agg(F.sum("est_lines").alias("_n"))
-    # total is a single row.
-    return (
-        per_product.crossJoin(F.broadcast(total))
-        .where(F.col("est_lines") >= F.lit(threshold) * F.col("_n"))
-        .select("product_id", "est_lines", (F.col("est_lines") / F.col("_n")).alias("share"))
+    total = per_product.agg(F.sum("est_lines")).scalar()
+    return per_product.where(F.col("est_lines") >= F.lit(threshold) * total).select(
+        "product_id", "est_lines", (F.col("est_lines") / total).alias("share")
     )
 
 
@@ -101,14 +98,12 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20, large_basket:
     )
     pairs = seen_in_small.unionByName(only_large).where(F.col("pair_orders") >= min_orders)
 
-    total = baskets.agg(F.count_distinct("order_id").alias("_total"))
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
     ca = orders_per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     cb = orders_per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
-    # total is a single row.
     return (
         pairs.join(ca, "product_a")
         .join(cb, "product_b")
-        .crossJoin(F.broadcast(total))
         .select(
             "product_a",
             "product_b",
@@ -116,7 +111,7 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20, large_basket:
             "orders_a",
             "orders_b",
             (F.col("pair_orders") / F.col("orders_a")).alias("confidence_a_to_b"),
-            (F.col("pair_orders") * F.col("_total") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+            (F.col("pair_orders") * total / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
         )
     )
 

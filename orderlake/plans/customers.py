@@ -114,27 +114,25 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
     never from a single-partition window.
     """
     heads = _buyer_orders(orders, "order_date", "total_amount")
-    as_of = heads.agg(F.date_add(F.to_date(F.max("order_date")), 1).alias("as_of"))
+    as_of = heads.agg(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
     per_customer = heads.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         cents_sum("total_amount").alias("monetary"),
     )
-    # as_of is a single row.
-    base = per_customer.crossJoin(F.broadcast(as_of)).select(
+    base = per_customer.select(
         "customer_id",
-        F.datediff("as_of", F.to_date("_last")).cast("int").alias("recency_days"),
+        F.datediff(as_of, F.to_date("_last")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )
     scored = global_positions(base, [F.col("recency_days").desc(), F.col("customer_id").asc()], "_r")
     scored = global_positions(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "_f")
     scored = global_positions(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], "_m")
-    total = base.agg(F.count(F.lit(1)).alias("_n"))
-    scored = scored.crossJoin(F.broadcast(total))
+    n = base.agg(F.count(F.lit(1))).scalar()
 
     def score(pos: str):
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(pos) - 1) / F.col("_n"))).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5) * (F.col(pos) - 1) / n)).cast("int")
 
     return scored.select(
         "customer_id",

@@ -89,9 +89,9 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[t]
         key = PRIMARY_KEYS[t]
         rows = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         parts.append(
-            rows.crossJoin(distinct_rows).select(F.lit(t).alias("table_name"), "row_count", "distinct_rows", "distinct_keys")
+            rows.select(F.lit(t).alias("table_name"), "row_count", distinct_rows.alias("distinct_rows"), "distinct_keys")
         )
     return _union(parts)
 

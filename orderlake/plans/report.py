@@ -100,8 +100,8 @@ def report_summary(report: DataFrame) -> DataFrame:
     Names are counted, not ids, so namesakes merge.  ``revenue_line_weighted``
     adds an order's paid total once per line, as the original report did;
     ``revenue_paid`` counts it once per order.  The per-order figure is taken
-    with a grouped aggregate (the value is constant within an order), then both
-    one-row aggregates are combined.
+    with a grouped aggregate (the value is constant within an order) and
+    attached to the line statistics as scalar subqueries.
     """
     line_stats = report.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -112,19 +112,17 @@ def report_summary(report: DataFrame) -> DataFrame:
         cents_sum("total_amount_paid").alias("revenue_line_weighted"),
     )
     per_order = report.groupBy("order_id").agg(F.max("total_amount_paid").alias("paid"))
-    order_stats = per_order.agg(
-        cents_sum("paid").alias("revenue_paid"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    return line_stats.crossJoin(F.broadcast(order_stats)).select(
+    revenue_paid = per_order.agg(cents_sum("paid")).scalar()
+    orders = per_order.agg(F.count(F.lit(1))).scalar()
+    return line_stats.select(
         "total_records",
         "unique_customers",
         "unique_orders",
         "unique_products",
         "total_quantity",
         "revenue_line_weighted",
-        "revenue_paid",
-        mean_cents("revenue_paid", "orders").alias("avg_order_value"),
+        revenue_paid.alias("revenue_paid"),
+        mean_cents(revenue_paid, orders).alias("avg_order_value"),
     )
 
 
