@@ -98,7 +98,7 @@ def report_summary(report: DataFrame) -> DataFrame:
     """One row of statistics over report rows.
 
     Names are counted, not ids, so namesakes merge.  ``revenue_line_weighted``
-    adds an order's paid total once per line, as the original report did;
+    adds an order's paid total once per line, which is how the report statistic is defined;
     ``revenue_paid`` counts it once per order.  The per-order figure is taken
     with a grouped aggregate (the value is constant within an order) and
     attached to the line statistics as scalar subqueries.
