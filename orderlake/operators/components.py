@@ -44,7 +44,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple:
+    """Count and hash sums of a set of edges; equal sets have equal digests."""
+    sums = [F.sum(F.xxhash64("u", "v", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count(F.lit(1)), *sums).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the smallest node id.
 
     ``edges`` has columns ``u`` and ``v`` (bigint).  Isolated nodes do not
@@ -52,15 +58,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        # Both edge sets are distinct, so equal sizes and an empty difference mean equal sets.
-        changed = nxt.count() != current.count() or nxt.exceptAll(current).limit(1).count() > 0
-        current = nxt
-        if not changed:
+    before = _digest(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _digest(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     # After convergence each component is a star: every node points at the component's minimum.
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         current.select(F.col("v").alias("node"), F.col("v").alias("component"))
