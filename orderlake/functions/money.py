@@ -36,4 +36,4 @@ def mean_cents(total, count) -> Column:
     """``total / count`` rounded half-up to cents; NULL when ``count`` is 0."""
     t = _col(total)
     n = _col(count)
-    return F.when(n > 0, F.round(t / n, 2)).cast(MONEY)
+    return F.when(n > 0, F.round(t.cast(MONEY_SUM) / n, 2)).cast(MONEY)

@@ -47,20 +47,14 @@ def _pairs_within_orders(members: DataFrame) -> DataFrame:
     return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
 
 
-def product_pair_affinity(items: DataFrame, min_orders: int = 20, large_basket: int = 200) -> DataFrame:
+def product_pair_affinity(items: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with confidence and lift.
 
     A pair can only reach the support threshold if each of its products is in
     that many orders, so baskets are first cut down to such products (an exact
-    pruning step, as in Apriori).  Baskets of at most ``large_basket`` products
-    form their pairs by a self-join on the order id (at most
-    ``large_basket**2 / 2`` pairs per order).  Larger baskets never form all
-    their pairs: they only add support to pairs already found in small
-    baskets, through a membership join, and pairs seen only in large baskets
-    are formed only among products that are in ``min_orders`` large baskets
-    themselves, which is empty unless there are that many large baskets.
-    The counts are exact either way.  The distinct (order, product) table is
-    checkpointed once, since every branch reads it.
+    pruning step, as in Apriori), and one self-join on the order id forms the
+    pairs of each basket.  Adaptive execution splits the join partition of an
+    order with unusually many lines.
     """
     ensure_checkpoint_dir(items.sparkSession)
     baskets = (
@@ -72,31 +66,8 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 20, large_basket:
     orders_per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = orders_per_product.where(F.col("_orders") >= min_orders).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    small = kept.join(sizes.where(F.col("_size") <= large_basket).select("order_id"), "order_id", "left_semi")
-    large = kept.join(sizes.where(F.col("_size") > large_basket).select("order_id"), "order_id", "left_semi")
-
-    small_pairs = _pairs_within_orders(small).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
-    in_a = large.select(F.col("product_id").alias("product_a"), "order_id")
-    in_b = large.select(F.col("product_id").alias("product_b"), "order_id")
-    large_support = (
-        small_pairs.select("product_a", "product_b")
-        .join(in_a, "product_a")
-        .join(in_b, ["product_b", "order_id"], "left_semi")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
-    seen_in_small = small_pairs.join(large_support, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b", (F.col("_small") + F.coalesce("_large", F.lit(0))).alias("pair_orders")
-    )
-    large_regulars = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
-    only_large = (
-        _pairs_within_orders(large.join(large_regulars.select("product_id"), "product_id", "left_semi"))
-        .join(small_pairs.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("pair_orders"))
-    )
-    pairs = seen_in_small.unionByName(only_large).where(F.col("pair_orders") >= min_orders)
+    pairs = _pairs_within_orders(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders"))
+    pairs = pairs.where(F.col("pair_orders") >= min_orders)
 
     total = baskets.agg(F.count_distinct("order_id")).scalar()
     ca = orders_per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))

@@ -114,7 +114,7 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
     never from a single-partition window.
     """
     heads = _buyer_orders(orders, "order_date", "total_amount")
-    as_of = heads.agg(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()
+    as_of = orders.agg(F.date_add(F.to_date(F.max("order_date")), 1)).scalar()  # orders without a customer count too
     per_customer = heads.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
@@ -279,7 +279,7 @@ FROM a JOIN c USING (customer_id) JOIN s ON s.cohort = c.cohort GROUP BY 1, 2
 
 CUSTOMER_RFM_SQL = """
 WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM order_headers WHERE customer_id IS NOT NULL),
-as_of_day AS (SELECT CAST(MAX(order_date) AS DATE) + 1 AS d FROM o),
+as_of_day AS (SELECT CAST(MAX(order_date) AS DATE) + 1 AS d FROM order_headers),
 c AS (SELECT customer_id, CAST((SELECT d FROM as_of_day) - CAST(MAX(order_date) AS DATE) AS INTEGER) AS recency_days,
              COUNT(*) AS frequency, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS monetary
       FROM o GROUP BY 1),

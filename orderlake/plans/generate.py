@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.time import micros_between
 from orderlake.schemas import CATEGORIES, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, RAW, TABLES
 from orderlake.session import ensure_checkpoint_dir
 
@@ -114,7 +115,7 @@ def _ts(micros: Column) -> Column:
 
 
 def _as_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    return micros_between(ts, _epoch())
 
 
 DAY_US = 86_400 * 1_000_000
@@ -188,20 +189,20 @@ def _order_heads(spark: SparkSession, cfg: GenerationConfig) -> DataFrame:
     )
 
 
-MAX_BLOCKS = 4096
+#: Parents in one block, which one task numbers.
+BLOCK_SIZE = 1_000_000
 
 
-def first_child_ids(parents: DataFrame, key: str, count: Column, n_parents: int) -> DataFrame:
+def first_child_ids(parents: DataFrame, key: str, count: Column) -> DataFrame:
     """For parents keyed 1..n, the id of each parent's first child when children are numbered 1..M.
 
     Child ids follow parent ids, so a parent's first id is one plus the number
-    of children of all smaller parents: a prefix sum.  Parents are cut into at
-    most ``MAX_BLOCKS`` contiguous blocks; a window inside each block (one task
-    per block) gives the prefix within the block, and the block totals, a
-    table of at most ``MAX_BLOCKS`` rows, give each block's offset.
+    of children of all smaller parents: a prefix sum.  Parents are cut into
+    contiguous blocks of ``BLOCK_SIZE``; a window inside each block (one task
+    per block) gives the prefix within the block, and the block totals, one row
+    for each million parents, give each block's offset.
     """
-    size = max(1, -(-n_parents // MAX_BLOCKS))
-    with_block = parents.select(key, count.alias("_children"), ((F.col(key) - 1) / F.lit(size)).cast("bigint").alias("_block"))
+    with_block = parents.select(key, count.alias("_children"), ((F.col(key) - 1) / F.lit(BLOCK_SIZE)).cast("bigint").alias("_block"))
     inside = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = with_block.withColumn("_before", F.coalesce(F.sum("_children").over(inside), F.lit(0)))
     totals = with_block.groupBy("_block").agg(F.sum("_children").alias("_total"))
@@ -235,9 +236,10 @@ def gen_order_items(orders: DataFrame, products: DataFrame, cfg: GenerationConfi
     quantity = draw_range(s, "qty", 1, 5, o, F.col("pos"))
     unit = F.round(F.col("_price") * (F.lit(100) - F.col("discount")) * F.lit(0.01).cast("decimal(3,2)"), 2).cast("decimal(18,2)")
     priced = picks.select("order_id", "pos", "product_id", quantity.alias("quantity"), discount.alias("discount")).join(
-        prices, "product_id"
-    ).withColumn("unit_price", unit)
-    firsts = first_child_ids(orders, "order_id", count, cfg.orders)
+        prices, "product_id", "left"
+    ).withColumn("_price", F.coalesce("_price", F.raise_error(F.concat(F.lit("no price for product "), F.col("product_id").cast("string"))).cast("decimal(18,2)")))
+    priced = priced.withColumn("unit_price", unit)
+    firsts = first_child_ids(orders, "order_id", count)
     numbered = priced.join(firsts, "order_id").withColumn("item_id", F.col("_first_id") + F.col("pos"))
     return numbered.select(
         "item_id",
@@ -266,6 +268,8 @@ def gen_orders(heads: DataFrame, items: DataFrame) -> DataFrame:
 
 def gen_payments(orders: DataFrame, cfg: GenerationConfig) -> DataFrame:
     """One full payment for 3 orders in 4 (any status), else two Completed legs of 60% and the rest."""
+    if 2 * cfg.orders > TXN_CODES:
+        raise ValueError(f"at most {TXN_CODES // 2} orders have payments with distinct transaction codes")
     s = cfg.seed
     o = F.col("order_id")
     total = F.col("total_amount").cast("decimal(18,2)")
@@ -285,7 +289,7 @@ def gen_payments(orders: DataFrame, cfg: GenerationConfig) -> DataFrame:
         F.array(F.struct(F.lit(0).alias("leg"), single_date.alias("at"), total.alias("amount"), choice(s, "pstatus", PAYMENT_STATUSES, o).alias("status")))
     )
     rows = orders.select("order_id", F.explode(legs).alias("p")).select("order_id", "p.*")
-    firsts = first_child_ids(orders, "order_id", F.when(split, F.lit(2)).otherwise(F.lit(1)), cfg.orders)
+    firsts = first_child_ids(orders, "order_id", F.when(split, F.lit(2)).otherwise(F.lit(1)))
     numbered = rows.join(firsts, "order_id").withColumn("payment_id", F.col("_first_id") + F.col("leg"))
     lag = draw_range(s, "lag", 1, 600 * 1_000_000, F.col("payment_id"))
     return numbered.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.keys import orphans
 from orderlake.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW, REQUIRED, TABLES, UNIQUE
 from orderlake.sources.csv import read_csv, write_csv
-from orderlake.sources.stored import rebuild_tables
+from orderlake.sources.stored import rebuild_tables, to_stored
 from orderlake.sources.tables import read_tables
 
 AUDIT_SCHEMA = "check_name string, subject string, n bigint"
@@ -65,6 +65,8 @@ def load_dataset(spark: SparkSession, tables: dict[str, DataFrame], location: st
     Returns the audit and whether the load was accepted.
     """
     rows = load_audit(tables).collect()
+    # Every column must also read and convert: hashing the converted rows makes Spark do so before anything is written.
+    reduce(DataFrame.unionAll, [to_stored(tables[t], t).agg(F.max(F.xxhash64("*"))) for t in TABLES]).collect()
     accepted = all(r["n"] == 0 for r in rows if r["check_name"] != "row_count")
     if accepted:
         rebuild_tables(spark, tables, location)
@@ -92,33 +94,33 @@ def run_load_dataset(spark, data_dir):
 
 
 def run_table_rebuild(spark, data_dir):
-    """Rebuild the stored tables twice in a row from the landing tables; counts after the second."""
+    """Rebuild the stored tables from the landing tables and count their rows."""
     from orderlake.session import new_work_dir
 
     location = f"{new_work_dir(spark, 'table_rebuild')}/tables"
-    tables = read_tables(spark, data_dir)
-    rebuild_tables(spark, tables, location)
-    return rebuild_tables(spark, tables, location)
+    return rebuild_tables(spark, read_tables(spark, data_dir), location)
 
 
 def run_export_tables_csv(spark, data_dir):
-    """Export the landing tables as CSV twice to one folder (the second replaces the first)."""
+    """Export the landing tables as CSV and count the rows in the files."""
     from orderlake.session import new_work_dir
 
     folder = f"{new_work_dir(spark, 'export_tables_csv')}/csv"
-    tables = read_tables(spark, data_dir)
-    export_tables_csv(spark, tables, folder)
-    return export_tables_csv(spark, tables, folder)
+    return export_tables_csv(spark, read_tables(spark, data_dir), folder)
 
 
-def read_csv_tables(spark: SparkSession, csv_dir: str, folders: dict[str, str] | None = None) -> dict[str, DataFrame]:
+def read_csv_tables(
+    spark: SparkSession, csv_dir: str, folders: dict[str, str] | None = None, absent: dict[str, tuple[str, ...]] | None = None
+) -> dict[str, DataFrame]:
     """The five tables from CSV folders below ``csv_dir`` under their declared raw schemas.
 
     ``folders`` maps a table name to its folder name when they differ (the
-    generator names the order headers folder ``orders``).
+    generator names the order headers folder ``orders``).  ``absent`` names the
+    columns that a table's files lack, such as ``recorded_at`` in a payments
+    export; they are NULL.
     """
     folders = folders or {}
-    return {t: read_csv(spark, f"{csv_dir.rstrip('/')}/{folders.get(t, t)}", RAW[t]) for t in TABLES}
+    return {t: read_csv(spark, f"{csv_dir.rstrip('/')}/{folders.get(t, t)}", RAW[t], (absent or {}).get(t, ())) for t in TABLES}
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:

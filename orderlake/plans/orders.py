@@ -97,35 +97,18 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return out.where(F.col("payments_total") != F.col("total_amount"))
 
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Exact orders and estimated distinct customers per month.
+def approx_distinct_customers(orders: DataFrame) -> DataFrame:
+    """Orders and distinct customers per month.
 
-    The estimate is a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``), merged map-side, so no per-customer state is shuffled.  Months
-    whose estimate is under ``exact_below`` are recounted exactly; there the
-    distinct (month, customer) pairs are few by construction.
+    Orders are first counted per month and customer, on the map side already,
+    so an account with very many orders weighs no more than any other.  The
+    number of such rows is then exact and needs no estimate.
     """
     base = _orders(orders, "order_date", "customer_id").withColumn("month", month_start("order_date"))
-    est = base.groupBy("month").agg(
-        F.count(F.lit(1)).alias("exact_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"),
+    per_customer = base.groupBy("month", "customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    return per_customer.groupBy("month").agg(
+        F.sum("_orders").alias("exact_orders"), F.count("customer_id").alias("est_customers")
     )
-    small = est.where(F.col("_approx") < exact_below).select("month")
-    # At most one row per calendar month in the data: a bounded broadcast.
-    exact = (
-        base.where(F.col("customer_id").isNotNull())
-        .join(F.broadcast(small), "month")
-        .select("month", "customer_id")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "month", "left").select(
-        "month", "exact_orders", F.coalesce("_exact", "_approx").cast("bigint").alias("est_customers")
-    )
-
-
-QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -173,8 +156,11 @@ def category_month_rollup(orders: DataFrame, items: DataFrame, products: DataFra
         F.sum("units").cast("bigint").alias("units"),
         F.grouping_id().alias("_gid"),
     )
-    level = F.when(F.col("_gid") == 0, "month_category").when(F.col("_gid") == 1, "month").otherwise("all")
-    return rolled.select(level.alias("level"), "month", "category", "line_revenue", "units")
+    level = F.when(F.col("_gid") == 0, "month_category").otherwise("month")
+    parts = rolled.where("_gid < 3").select(level.alias("level"), "month", "category", "line_revenue", "units")
+    # The total comes from an aggregate of its own, which gives a row even without lines.
+    total = cells.agg(cents_sum("line_revenue").alias("line_revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
+    return parts.unionByName(total.select(F.lit("all").alias("level"), F.lit(None).cast("date").alias("month"), F.lit(None).cast("string").alias("category"), "line_revenue", "units"))
 
 
 def run_order_status_breakdown(spark, data_dir):

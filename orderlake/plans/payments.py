@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import cents, cents_sum, whole_seconds_between
+from orderlake.functions import cents, cents_sum, micros_between, whole_seconds_between
 from orderlake.operators.topk import top_n
 from orderlake.schemas import MONEY_SUM
 from orderlake.sources.tables import read_table, read_tables, unique_rows
@@ -83,7 +83,7 @@ def split_payment_share(payments: DataFrame) -> DataFrame:
 def payment_arrival_lag(payments: DataFrame) -> DataFrame:
     """Payments per day of arrival in the landing zone, by lag band, with the largest lag."""
     base = _payments(payments, "payment_date", "recorded_at").withColumn(
-        "_lag", F.timestamp_diff("MICROSECOND", F.col("payment_date"), F.col("recorded_at"))
+        "_lag", micros_between("recorded_at", "payment_date")
     )
     return base.groupBy(F.to_date("recorded_at").alias("recorded_date")).agg(
         F.count(F.lit(1)).alias("rows"),

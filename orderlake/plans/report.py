@@ -190,10 +190,11 @@ WHERE status = 'Completed'
 
 def run_order_line_report(spark, data_dir: str):
     """Report over the tables in ``data_dir``, also exported as CSV below the shared folder."""
-    from orderlake.session import new_work_dir
+    from orderlake.session import ensure_checkpoint_dir, new_work_dir
     from orderlake.sources.tables import read_tables
 
-    report = order_line_report(read_tables(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    report = order_line_report(read_tables(spark, data_dir)).checkpoint()  # for the export and for the caller
     export_report_csv(report, f"{new_work_dir(spark, 'order_line_report')}/report_csv")
     return report
 

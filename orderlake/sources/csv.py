@@ -10,6 +10,7 @@ make a malformed record or a reordered header an error.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -36,6 +37,7 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -53,12 +55,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, absent: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV files written by :func:`write_csv` (or any RFC 4180 export) under a declared schema.
 
     The header must name the schema's columns in the schema's order; a
     different order or a malformed record fails the read.  Quoted fields may
     span lines, so each file is parsed whole by one task: export many
-    moderately sized files rather than one large one.
+    moderately sized files rather than one large one.  Columns named in
+    ``absent`` are not in the files and come back as NULL.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    present = StructType([field for field in schema.fields if field.name not in absent])
+    rows = spark.read.schema(present).options(**READ_OPTIONS).csv(path)
+    return rows.select([F.col(f.name) if f in present.fields else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

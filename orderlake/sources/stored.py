@@ -1,4 +1,10 @@
-"""Stored shop tables: typed Parquet tables below one location, one folder per table.
+"""Stored shop tables: typed Parquet tables below one location.
+
+A table is replaced by writing its rows to a new folder and then naming that
+folder in a new catalogue file, ``_tables-<number>.json``.  Readers follow the
+catalogue with the highest number, so a write that fails midway leaves the
+earlier tables as they were, and several tables switch at once.  Earlier
+folders stay for readers that still use them.
 
 Writes cast every column to the stored schema by name, so a batch whose
 columns arrive in another order is never bound by position.  The five tables
@@ -7,6 +13,10 @@ are written parents first (customers, products, orders, lines, payments).
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +30,49 @@ class RefusedBatch(ValueError):
     """A write that would break a key constraint; nothing was written."""
 
 
-def stored_path(location: str, table: str) -> str:
-    return f"{location.rstrip('/')}/{table}"
+def _files(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def _catalogue(spark: SparkSession, location: str) -> tuple[int, dict[str, str]]:
+    """The newest catalogue's number and its folders by table; 0 and none before the first write."""
+    files, root = _files(spark, location)
+    names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
+    numbers = [int(found[1]) for name in names if (found := re.fullmatch(r"_tables-(\d+)\.json", name))]
+    if not numbers:
+        return 0, {}
+    files, newest = _files(spark, f"{location}/_tables-{max(numbers):08d}.json")
+    stream = files.open(newest)
+    try:
+        return max(numbers), json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, location: str, folders: dict[str, str]) -> None:
+    """Switch readers to the given folders; fails if another writer has published in the meantime."""
+    number, current = _catalogue(spark, location)
+    files, new = _files(spark, f"{location}/_tables-{number + 1:08d}.json")
+    stream = files.create(new, False)
+    stream.write(bytearray(json.dumps(current | folders).encode()))
+    stream.close()
+
+
+def stored_path(spark: SparkSession, location: str, table: str) -> str | None:
+    """The folder that holds the stored ``table`` now; None before its first write."""
+    folder = _catalogue(spark, location.rstrip("/"))[1].get(table)
+    return folder and f"{location.rstrip('/')}/{folder}"
+
+
+def _replace(spark: SparkSession, location: str, rows: dict[str, DataFrame], partition_by: str | None = None) -> None:
+    """Write each table to a new folder, then switch readers to all of them."""
+    location = location.rstrip("/")
+    folders = {table: f"{table}/{uuid.uuid4().hex}" for table in rows}
+    for table, df in rows.items():
+        df.write.parquet(f"{location}/{folders[table]}", partitionBy=partition_by)
+    _publish(spark, location, folders)
 
 
 def to_stored(df: DataFrame, table: str) -> DataFrame:
@@ -40,7 +91,11 @@ def to_stored(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
-    return spark.read.schema(STORED[table]).parquet(stored_path(location, table))
+    """The stored ``table`` under its declared schema."""
+    path = stored_path(spark, location, table)
+    if path is None:
+        raise ValueError(f"no table {table} is stored at {location}")
+    return spark.read.schema(STORED[table]).parquet(path)
 
 
 def read_if_stored(spark: SparkSession, path: str, schema, base_path: str | None = None) -> DataFrame | None:
@@ -56,19 +111,14 @@ def read_if_stored(spark: SparkSession, path: str, schema, base_path: str | None
         raise
 
 
-def write_table(df: DataFrame, location: str, table: str) -> None:
-    """Replace the stored ``table`` with ``df`` (cast to the stored schema)."""
-    to_stored(df, table).write.mode("overwrite").parquet(stored_path(location, table))
-
-
 def rebuild_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> DataFrame:
     """Replace all five stored tables with the given tables; return ``(table_name, stored_rows)``.
 
     Earlier stored rows are dropped, so a repeated rebuild never duplicates
-    rows; an empty given table yields an empty typed table.
+    rows; an empty given table yields an empty typed table.  If a write fails,
+    all five tables stay as they were.
     """
-    for table in TABLES:
-        write_table(tables[table], location, table)
+    _replace(spark, location, {table: to_stored(tables[table], table) for table in TABLES})
     return stored_row_counts(spark, location)
 
 
@@ -93,12 +143,12 @@ def append_batch(spark: SparkSession, batch: DataFrame, location: str, table: st
     repeated = typed.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(1).count()
     if repeated:
         raise RefusedBatch(f"batch for {table} repeats {key} values (or has NULL keys)")
-    path = stored_path(location, table)
-    stored = read_if_stored(spark, path, STORED[table])
-    clash = 0
-    if stored is not None:
-        clash = typed.select(key).join(stored.select(key), key, "left_semi").limit(1).count()
-    if clash:
+    path = stored_path(spark, location, table)
+    if path is None:
+        _replace(spark, location, {table: typed})
+        return
+    stored = spark.read.schema(STORED[table]).parquet(path)
+    if typed.select(key).join(stored.select(key), key, "left_semi").limit(1).count():
         raise RefusedBatch(f"batch for {table} holds {key} values that are already stored")
     typed.write.mode("append").parquet(path)
 
@@ -133,17 +183,19 @@ def merge_by_key(
     """
     key = PRIMARY_KEYS[table]
     incoming = to_stored(batch, table).dropDuplicates([key])
-    path = stored_path(location, table)
-    ensure_checkpoint_dir(spark)
+    path = stored_path(spark, location, table)
     if partition_by is None:
-        current = read_if_stored(spark, path, STORED[table])
+        current = None if path is None else spark.read.schema(STORED[table]).parquet(path)
         merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        _replace(spark, location, {table: merged})
         return
 
     schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
     incoming = incoming.withColumn("_part", partition_by.cast("string"))
-    writer_mode = "dynamic"
+    if path is None:
+        _replace(spark, location, {table: incoming}, "_part")
+        return
+    ensure_checkpoint_dir(spark)
     if key_stays_in_partition:
         # Partition values are few (one per day, say): collect them and read only those folders.
         touched = sorted(r[0] for r in incoming.select("_part").distinct().collect())
@@ -151,22 +203,19 @@ def merge_by_key(
         merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
         rows = merged.checkpoint(eager=True)
     else:
-        current = read_if_stored(spark, path, schema)
-        if current is None:
-            rows = incoming.checkpoint(eager=True)
-        else:
-            holding = current.select(key, "_part").join(incoming.select(key), key, "left_semi").select("_part")
-            touched = {r[0] for r in holding.union(incoming.select("_part")).distinct().collect()}
-            kept = current.where(F.col("_part").isin(*touched)).join(incoming.select(key), key, "left_anti")
-            rows = kept.unionByName(incoming).checkpoint(eager=True)
-            if touched - {r[0] for r in rows.select("_part").distinct().collect()}:
-                # A dynamic overwrite cannot remove a partition that is left empty: rewrite everything.
-                rows = current.join(incoming.select(key), key, "left_anti").unionByName(incoming).checkpoint(eager=True)
-                writer_mode = "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", writer_mode).partitionBy("_part").parquet(path)
+        current = spark.read.schema(schema).parquet(path)
+        holding = current.select(key, "_part").join(incoming.select(key), key, "left_semi").select("_part")
+        touched = {r[0] for r in holding.union(incoming.select("_part")).distinct().collect()}
+        kept = current.where(F.col("_part").isin(*touched)).join(incoming.select(key), key, "left_anti")
+        rows = kept.unionByName(incoming).checkpoint(eager=True)
+        if touched - {r[0] for r in rows.select("_part").distinct().collect()}:
+            # A dynamic overwrite cannot remove a partition that is left empty: write the whole table anew.
+            _replace(spark, location, {table: current.join(incoming.select(key), key, "left_anti").unionByName(incoming)}, "_part")
+            return
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(path)
 
 
 def read_merged(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A table written by :func:`merge_by_key`, partitioned or not, under its stored schema."""
     schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
-    return spark.read.schema(schema).parquet(stored_path(location, table)).drop("_part")
+    return spark.read.schema(schema).parquet(stored_path(spark, location, table)).drop("_part")

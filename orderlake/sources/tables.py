@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.schemas import PRIMARY_KEYS, RAW, TABLES
 
 
+#: A landing file is read however old it is; Spark's own default passes over those older than a week.
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
@@ -57,14 +61,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     kept as a single file is streamed from its folder, filtered to that file
     name (a streaming source must be a folder).
     """
-    import os
-
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(RAW[table])
+    reader = spark.readStream.schema(RAW[table]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        return reader.option("pathGlobFilter", where.getName()).parquet(where.getParent().toString())
     return reader.parquet(path)
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlake.functions import cents, full_name
+from orderlake.functions.time import whole_seconds_between
 from orderlake.schemas import MONEY_SUM, RAW
 from orderlake.session import ensure_checkpoint_dir
-from orderlake.sources.stored import read_if_stored
-from orderlake.sources.tables import stream_table, unique_rows
+from orderlake.sources.tables import MAX_FILE_AGE, stream_table, unique_rows
 
 
 def _run(writer, available_now: bool = True):
@@ -29,22 +30,25 @@ def _append_parquet(stream: DataFrame, path: str, checkpoint: str, available_now
     return _run(writer, available_now)
 
 
-def _upsert_sink(path: str, keys: list[str], schema: str):
-    """A ``foreachBatch`` function replacing the rows of ``keys`` present in each batch.
+def _changes_sink(path: str):
+    """A ``foreachBatch`` function that keeps each batch's changed rows in a folder of its own.
 
-    Re-running a batch after a failure writes the same rows again, so the
-    result is unchanged.  The merged state is checkpointed before it replaces
-    the stored table, so the write never reads the files it replaces.
+    Earlier batches are never touched.  A batch that runs again after a failure
+    replaces only what it had written itself.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        current = read_if_stored(spark, path, schema)
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return upsert
+    return keep
+
+
+def latest_rows(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The newest row of every ``key`` among the changes kept in ``path``."""
+    columns = StructType.fromDDL(schema)
+    changes = spark.read.schema(StructType([*columns.fields, StructField("batch", LongType())])).parquet(path)
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*columns.fieldNames()), "batch").alias("row"))
+    return newest.select("row.*")
 
 
 def dedup_payments_stream(payments: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -72,9 +76,9 @@ PAID_STATE_SCHEMA = "order_id bigint, total_amount_paid decimal(28,2), completed
 
 def paid_per_order_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> DataFrame:
     """Keep the completed-payment total per order up to date in a stored table keyed by order_id."""
-    payments = dedup_payments_stream(stream_table(spark, data_dir, "payments"))
+    completed = stream_table(spark, data_dir, "payments").where(F.col("status") == "Completed")
     totals = (
-        payments.where(F.col("status") == "Completed")
+        dedup_payments_stream(completed)  # copies are identical, so only completed payments need remembering
         .groupBy("order_id")
         .agg(
             F.sum(cents("amount")).cast(MONEY_SUM).alias("total_amount_paid"),
@@ -83,17 +87,18 @@ def paid_per_order_stream(spark: SparkSession, data_dir: str, out: str, checkpoi
         )
     )
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _upsert_sink(out, ["order_id"], PAID_STATE_SCHEMA)
+        _changes_sink(out)
     )
     _run(writer)
-    return spark.read.schema(PAID_STATE_SCHEMA).parquet(out)
+    return latest_rows(spark, out, PAID_STATE_SCHEMA, "order_id")
 
 
 def late_payment_alerts(spark: SparkSession, data_dir: str, out: str, checkpoint: str, min_lag_hours: int = 24) -> DataFrame:
     """Alert once per payment whose record reached the landing zone ``min_lag_hours`` or more after payment."""
-    payments = dedup_payments_stream(stream_table(spark, data_dir, "payments"))
-    lag = F.timestamp_diff("HOUR", F.col("payment_date"), F.col("recorded_at"))
-    alerts = payments.where(F.col("recorded_at") >= F.col("payment_date") + F.expr(f"INTERVAL {int(min_lag_hours)} HOURS")).select(
+    late = F.col("recorded_at") >= F.col("payment_date") + F.expr(f"INTERVAL {int(min_lag_hours)} HOURS")
+    lag = (whole_seconds_between("recorded_at", "payment_date") / 3600).cast("bigint")
+    # Copies are identical, so only late payments need remembering.
+    alerts = dedup_payments_stream(stream_table(spark, data_dir, "payments").where(late)).select(
         "payment_id", "order_id", "payment_date", "recorded_at", lag.alias("lag_hours"), "status"
     )
     _append_parquet(alerts, out, checkpoint)
@@ -117,16 +122,20 @@ def hourly_order_intake_stream(spark: SparkSession, data_dir: str, out: str, che
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "orders", "total_amount"
     )
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _upsert_sink(out, ["window_start"], HOURLY_SCHEMA)
+        _changes_sink(out)
     )
     _run(writer)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(out)
+    return latest_rows(spark, out, HOURLY_SCHEMA, "window_start")
 
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines with order, customer and product details (inner matches on all three)."""
-    heads = unique_rows(orders, "order_headers", ["order_id", "customer_id", "order_date", "status"])
-    buyers = unique_rows(customers, "customers").select("customer_id", full_name().alias("customer_name"))
+    """Order lines with order, customer and product details (inner matches on all three).
+
+    The lookups are cleared of copies once, before the stream starts.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    heads = unique_rows(orders, "order_headers", ["order_id", "customer_id", "order_date", "status"]).checkpoint()
+    buyers = unique_rows(customers, "customers").select("customer_id", full_name().alias("customer_name")).checkpoint()
     goods = products.select("product_id", "product_name", "category")
     return (
         lines.join(heads, "order_id")
@@ -171,6 +180,7 @@ def incremental_load(spark: SparkSession, landing: str, table_path: str, checkpo
         spark.readStream.schema(RAW["payments"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
     )
     typed = stream.select(*[F.col(c) for c in RAW["payments"].fieldNames()])

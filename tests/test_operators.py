@@ -121,10 +121,8 @@ def test_pair_affinity_with_large_baskets_matches_brute_force(spark):
             lines.append((item, order, product))
     rows = [(i, o, p, 1, 1.0, 0.0, 1.0) for i, o, p in lines]
     df = spark.createDataFrame(rows, "item_id long, order_id long, product_id long, quantity long, unit_price double, discount double, subtotal double")
-    for large_basket in (10, 1000):
-        got = {
-            (r.product_a, r.product_b): (r.pair_orders, r.orders_a, r.orders_b)
-            for r in product_pair_affinity(df, min_orders=4, large_basket=large_basket).collect()
-        }
-        assert got == _pairs_brute_force(lines, 4)
-    assert got
+    got = {
+        (r.product_a, r.product_b): (r.pair_orders, r.orders_a, r.orders_b)
+        for r in product_pair_affinity(df, min_orders=4).collect()
+    }
+    assert got == _pairs_brute_force(lines, 4) != {}
