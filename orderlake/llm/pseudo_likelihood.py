@@ -46,6 +46,9 @@ SHAPES = {
 ROUNDS = 2
 MASKED = 0.15
 RATE = 0.1
+#: Training steps for each lot of documents.
+STEPS = 8
+#: Words scored at once.
 EXAMPLES = 4096
 
 Weights = dict[str, np.ndarray]
@@ -187,9 +190,9 @@ def _train_round(encoded: DataFrame, weights: Weights, seed: int) -> Weights:
                 context, words, _ = contexts(documents)
                 chosen = np.flatnonzero(random.random(len(words)) < MASKED)
                 random.shuffle(chosen)
-                for at in range(0, len(chosen), EXAMPLES // 8):
-                    some = chosen[at : at + EXAMPLES // 8]
-                    yield context[some], words[some]
+                for some in np.array_split(chosen, STEPS):
+                    if len(some):
+                        yield context[some], words[some]
 
     def local(batches):
         import pyarrow as pa
