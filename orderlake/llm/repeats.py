@@ -33,9 +33,9 @@ LENGTH = 400
 #: Texts are searched for anchors in segments of so many starts.
 SEGMENT = 1 << 18
 #: Different stretches with one anchor that a shard takes.
-MAX_STRETCHES = 20_000
+MAX_STRETCHES = 8_000
 #: Bytes of text in one suffix array.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 _FACTOR = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 20) - 1)
