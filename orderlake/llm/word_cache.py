@@ -13,8 +13,8 @@ import re
 import unicodedata
 from array import array
 
-#: Parts kept by one worker; about 200 bytes each.
-MAX_PARTS = 600_000
+#: Parts kept in one cache; about 200 bytes each.
+MAX_PARTS = 250_000
 
 #: What the tokenizers' patterns call white space.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -23,13 +23,14 @@ SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join
 class PartIds(dict):
     """Part of a text -> its packed ids, computed by ``encode`` when first asked for."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int = MAX_PARTS):
         super().__init__()
         self.encode = encode
+        self.most = most
 
     def __missing__(self, part: str) -> bytes:
         ids = self.encode(part)
-        if len(self) >= MAX_PARTS:
+        if len(self) >= self.most:
             self.clear()
         if len(part) <= 100:
             self[part] = ids
@@ -56,13 +57,16 @@ class WordBpe:
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model.tokenize
         self.split = regex.compile(self.PATTERN).findall
-        self.words = PartIds(lambda word: packed([t.id for t in self.merges(_printable(word))]))
+        self.words = PartIds(lambda word: packed([t.id for t in self.merges(_printable(word))]), 2 * MAX_PARTS)
         self.parts = PartIds(self._part)
 
     def _part(self, part: str) -> bytes:
         if "Σ" in part or not unicodedata.is_normalized("NFC", part):
             part = self.tokenizer.normalizer.normalize_str(part)
-        return b"".join(map(self.words.__getitem__, self.split(part.lower())))
+        part = part.lower()
+        if part.isascii() and part.isalpha():
+            return self.words[part]
+        return b"".join(map(self.words.__getitem__, self.split(part)))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, text.split(" ")))
@@ -95,10 +99,15 @@ class ByteBpe:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.ordinary = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         self.parts = PartIds(lambda part: packed(self.ordinary(part)))
-        self.spaced = PartIds(lambda part: packed(self.ordinary(" " + part)))
+        self.spaced = PartIds(self._spaced, 3 * MAX_PARTS)
         self.runs = [c + " " for c in SPACES]
         self.chunks = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
 
+    def _spaced(self, part: str) -> bytes:
+        if part[-1:] in (".", ",") and part[:-1].isalpha():  # a mark after a word is encoded apart
+            return self.spaced[part[:-1]] + self.parts[part[-1]]
+        return packed(self.ordinary(" " + part))
+
     def encode(self, text: str) -> bytes:
         # A run of white space is cut as a whole, so a space that continues one is no place to cut.
         if any(run in text for run in self.runs):
