@@ -43,13 +43,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
     If two neighbours share some bytes, the suffixes one byte later share one
     less (Kasai et al., 2001).  So only those suffixes are compared whose
-    neighbour is not just the next of their predecessor's.
+    neighbour is not just the next of their predecessor's, or whose predecessor
+    shares nothing with its neighbour.
     """
     n = len(order)
     before = np.full(n + 1, -2, np.int64)
     before[order[1:]] = order[:-1]
     before = before[:n]
-    fresh = np.r_[True, before[1:] != before[:-1] + 1] if n else np.zeros(0, bool)
+    fresh = np.r_[True, (before[1:] != before[:-1] + 1) | (text[:-1] != text[before[:-1]])] if n else np.zeros(0, bool)
     fresh[0::depth] = True  # a count that reached the depth says nothing about suffixes further on
     shared = np.zeros(n, np.int64)
     padded = np.r_[text, np.zeros(2 * depth + 8, np.uint8)]
