@@ -7,7 +7,6 @@ packed.  Each stage reads what the one before has written.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +39,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A cut may fall inside a character; what is left of it goes as well.
     """
-    text = F.pandas_udf(lambda kept: pd.Series([k.decode("utf-8", "ignore") for k in kept]), "string")
-    cut = cut_repeats(docs).withColumn("text", F.when(F.col("n_spans") > 0, text("kept")).otherwise(F.col("document.text")))
+    cut = cut_repeats(docs, as_text=True).withColumn("text", F.when(F.col("n_spans") > 0, F.col("kept")).otherwise(F.col("document.text")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = [changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns]
     return cut.where((F.col("n_spans") == 0) | (F.length(F.trim("text")) > 0)).select(columns)

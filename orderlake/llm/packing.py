@@ -121,7 +121,7 @@ def pack_sequences(docs: DataFrame, definition: str, capacity: int = 4096, end_i
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode = _tokenizer(shared.value).encode
+        tokenizer = _tokenizer(shared.value)
         end = end_id.to_bytes(4, "little")
         texts: dict[int, tuple[int | None, bytes]] = {}
         pool: list[Piece] = []
@@ -146,12 +146,13 @@ def pack_sequences(docs: DataFrame, definition: str, capacity: int = 4096, end_i
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    texts[number] = (doc_id, encode(text) + end)
+                    texts[number] = (doc_id, tokenizer.encode(text) + end)
                     pool.append((number, 0, len(texts[number][1]) // 4))
                     number += 1
                 pool.sort(key=lambda piece: piece[2])
                 yield rows(fill_windows(pool, capacity, WAITING))
                 texts = {doc: texts[doc] for doc, _, _ in pool}
+        tokenizer.forget()  # the worker process goes on to other stages
         yield rows(fill_windows(pool, capacity, 0))
         yield rows(powers_of_two(pool))
 

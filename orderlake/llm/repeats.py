@@ -202,10 +202,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = M
     return spans.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def _without(texts: pd.Series, spans: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, spans: pd.Series, length: int) -> pd.DataFrame:
     """The bytes that stay of each text, and the number of runs cut out."""
     kept, counts = [], []
-    for text, ranges, length in zip(texts, spans, lengths):
+    for text, ranges in zip(texts, spans):
         parts, end, n = [], 0, 0
         for span in ranges if ranges is not None else ():
             low, high = span["low"], span["high"] + length - 1
@@ -218,17 +218,25 @@ def _without(texts: pd.Series, spans: pd.Series, lengths: pd.Series) -> pd.DataF
     return pd.DataFrame({"kept": kept, "n_spans": counts})
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", max_stretches: int = MAX_STRETCHES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", max_stretches: int = MAX_STRETCHES, as_text: bool = False
+) -> DataFrame:
     """Every row of ``docs`` as ``document`` (a struct of its columns) with ``kept``, the bytes that stay, and ``n_spans``, the runs cut out.
 
     An empty or NULL text stays empty.  A row that repeats another in id and
-    text is a second place of all its strings.
+    text is a second place of all its strings.  With ``as_text``, ``kept`` is a
+    string, without what is left of characters that a cut went through.
     """
+
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_spans long")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        cut = _without(texts, spans, length)
+        return cut.assign(kept=[kept.decode("utf-8", "ignore") for kept in cut["kept"]]) if as_text else cut
+
     text = whole_text(f"row.{text_col}").cast("binary")
     rows = docs.select(F.struct("*").alias("row")).withColumn("document", F.xxhash64(F.col("row").getField(id_col), text))
     spans = repeated_spans(rows.select("document", text.alias("bytes")), length, max_stretches)
-    without = F.pandas_udf(_without, "kept binary, n_spans long")
-    cut = rows.join(spans, "document", "left").select("row", without(text, F.col("spans"), F.lit(length)).alias("cut"))
+    cut = rows.join(spans, "document", "left").select("row", without(text, F.col("spans")).alias("cut"))
     return cut.select(F.col("row").alias("document"), "cut.kept", "cut.n_spans")
 
 

@@ -71,6 +71,11 @@ class WordBpe:
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, text.split(" ")))
 
+    def forget(self) -> None:
+        """Free the memory of both caches."""
+        self.words.clear()
+        self.parts.clear()
+
 
 def _byte_characters() -> dict[int, int]:
     """Byte -> printable character, as byte-level vocabularies write bytes."""

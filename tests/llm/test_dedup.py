@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import drop_equal_texts, equal_texts
-from orderlake.llm.repeats import cut_repeats
+from orderlake.llm.repeats import cut_repeats, repeated_starts
 from orderlake.llm.simhash import bucket_links, drop_near_copies, fingerprint_groups, fingerprint_of
 from orderlake.llm.suffixes import common_prefixes, suffix_array
 
@@ -97,6 +97,24 @@ def test_repeated_passages(docs, rows, no_docs):
     assert cut_repeats(no_docs).count() == 0
 
 
+def test_cut_characters_go_from_texts(spark):
+    shared = "ab" * 250
+    docs = spark.createDataFrame([(1, "é" + shared), (2, "è" + shared), (3, None)], "doc_id long, text string")
+    assert {r.document.doc_id: r.kept for r in cut_repeats(docs, as_text=True).collect()} == {1: "é", 2: "è", 3: ""}
+    docs = spark.createDataFrame([(1, "é" + shared), (2, "ũ" + shared)], "doc_id long, text string")  # C3 A9 and C5 A9
+    assert {r.document.doc_id: r.kept for r in cut_repeats(docs, as_text=True).collect()} == {1: "", 2: ""}
+
+
+def test_repeated_starts_in_any_order():
+    random = np.random.default_rng(1)
+    for _ in range(300):
+        period = bytes(random.integers(97, 100, random.integers(1, 4)).astype(np.uint8)) * 30
+        texts = [bytes(random.integers(97, 100, 2).astype(np.uint8)) + period[: random.integers(10, 40)] for _ in range(random.integers(1, 6))]
+        seen = Counter(t[i : i + 12] for t in texts for i in range(len(t) - 11))
+        expected = [[i for i in range(len(t) - 11) if seen[t[i : i + 12]] > 1] for t in texts]
+        assert [np.flatnonzero(r).tolist() for r in repeated_starts(texts, 12)] == expected
+
+
 def test_suffix_array_and_common_prefixes():
     random = np.random.default_rng(0)
     for size in (0, 1, 2, 50, 2000):
