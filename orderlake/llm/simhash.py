@@ -92,14 +92,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """For every value of ``fingerprint``: its ``near_group``, the group's smallest ``id`` and its number of rows.
+    """For every value of ``fingerprint``: its ``near_group`` and the group's smallest ``id`` as ``component_id``.
 
     ``prints`` has columns ``id`` and ``fingerprint``.
     """
-    own = prints.groupBy("fingerprint").agg(F.min("id").alias("smallest"), F.count(F.lit(1)).alias("n"))
+    own = prints.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
     linked = connected_components(fingerprint_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")
     own = own.join(linked, "fingerprint", "left").withColumn("near_group", F.coalesce("component", "fingerprint"))
-    groups = own.groupBy("near_group").agg(F.min("smallest").alias("component_id"), F.sum("n").alias("near_rows"))
+    groups = own.groupBy("near_group").agg(F.min("smallest").alias("component_id"))
     return own.select("fingerprint", "near_group").join(groups, "near_group")
 
 
@@ -111,13 +111,18 @@ def drop_near_copies(
     Texts without words are near copies of each other.  A NULL text has no
     words.  A NULL id is passed over if the group has another.  If several rows
     of a group share the smallest id, one of them stays.
+
+    Only ids, fingerprints and row keys are stored between the steps; the
+    documents are read again at the end.
     """
-    marked = stored(docs.select(F.struct("*").alias("document"), fingerprint(whole_text(text_col), shingle_words).alias("fingerprint")), "near_copies")
-    own = F.col("document").getField(id_col)
-    joined = marked.join(fingerprint_groups(marked.select(own.alias("id"), "fingerprint"), max_distance), "fingerprint")
-    joined = stored(joined.where(own.eqNullSafe(F.col("component_id"))).select("document", "near_group", "near_rows"), "near_copies")
-    first = joined.where("near_rows > 1").dropDuplicates(["near_group"])
-    return joined.where("near_rows = 1").unionAll(first).select("document.*")
+    own, text = F.col(id_col), whole_text(text_col)
+    # Two hashes of id and text, so that even billions of rows do not share a key by chance.
+    key = [F.xxhash64(own, text).alias("row"), F.xxhash64(F.lit(1), own, text).alias("check")]
+    prints = docs.select(F.struct(own.isNull().alias("missing"), own.alias("own"), *key).alias("id"), fingerprint(text, shingle_words).alias("fingerprint"))
+    groups = fingerprint_groups(stored(prints, "near_copies"), max_distance)
+    kept = groups.select("component_id.row", "component_id.check").distinct()
+    rows = docs.select(F.struct("*").alias("document"), *key).dropDuplicates(["row", "check"])
+    return rows.join(kept, ["row", "check"], "left_semi").select("document.*")
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
