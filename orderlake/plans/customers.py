@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import cents_sum, email_key, full_name, month_start, name_key, whole_seconds_between
+from orderlake.functions import cents, cents_sum, email_key, full_name, month_start, name_key, whole_seconds_between
 from orderlake.operators.components import connected_components
 from orderlake.operators.positions import global_positions
 from orderlake.plans.report import paid_per_order
@@ -186,6 +186,37 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def _joined_sessions(pieces: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Session pieces of the same ``keys`` put together where one starts less than ``gap`` after the one before ends."""
+    in_time = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    joins = F.col("session_start") < F.lag("session_end").over(in_time) + F.expr(f"INTERVAL {gap}")
+    numbered = pieces.withColumn("_new", F.when(joins, 0).otherwise(1)).withColumn("_session", F.sum("_new").over(in_time))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount"),
+    )
+
+
+def customer_order_sessions(orders: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Each customer's orders in sessions that end when no order follows within ``gap``.
+
+    Sessions are first formed within each customer's days.  A day holds few
+    sessions however many orders it has, so putting them together across
+    midnight needs little memory even for the shared guest account.
+    """
+    single = _buyer_orders(orders, "order_date", "total_amount").select(
+        "customer_id",
+        F.to_date("order_date").alias("_day"),
+        F.col("order_date").alias("session_start"),
+        F.col("order_date").alias("session_end"),
+        F.lit(1).alias("orders"),
+        cents("total_amount").alias("total_amount"),
+    )
+    return _joined_sessions(_joined_sessions(single, ["customer_id", "_day"], gap), ["customer_id"], gap).drop("_session")
+
+
 def orders_before_registration(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders placed on a day before their customer's registration date (one row per customer version)."""
     heads = _buyer_orders(orders, "order_date")
@@ -232,6 +263,10 @@ def run_days_between_orders(spark, data_dir):
     return days_between_orders(read_table(spark, data_dir, "order_headers"))
 
 
+def run_customer_order_sessions(spark, data_dir):
+    return customer_order_sessions(read_table(spark, data_dir, "order_headers"))
+
+
 def run_orders_before_registration(spark, data_dir):
     t = read_tables(spark, data_dir, ["order_headers", "customers"])
     return orders_before_registration(t["order_headers"], t["customers"])
@@ -302,6 +337,16 @@ SELECT order_id, customer_id, prev_order_id,
 FROM x WHERE prev_order_id IS NOT NULL
 """
 
+CUSTOMER_ORDER_SESSIONS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM order_headers WHERE customer_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN order_date < LAG(order_date) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)),
+s AS (SELECT *, SUM(starts) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS session FROM g)
+SELECT customer_id, MIN(order_date) AS session_start, MAX(order_date) AS session_end, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(CAST(total_amount AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS total_amount
+FROM s GROUP BY customer_id, session
+"""
+
 ORDERS_BEFORE_REGISTRATION_SQL = """
 SELECT o.order_id, o.customer_id, o.order_date, c.date_registered,
        CAST(c.date_registered - CAST(o.order_date AS DATE) AS INTEGER) AS days_early

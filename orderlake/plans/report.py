@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import cents, cents_sum, full_name, mean_cents
 from orderlake.plans.sqltext import avg_cents
 from orderlake.schemas import MONEY_SUM
+from orderlake.session import ensure_checkpoint_dir, new_work_dir
 from orderlake.sources.tables import unique_rows
 
 REPORT_COLUMNS = [
@@ -40,7 +41,7 @@ def completed_payments(payments: DataFrame) -> DataFrame:
 
 def paid_per_order(payments: DataFrame) -> DataFrame:
     """Completed-payment total and count per order; refunds are ignored, not subtracted."""
-    done = unique_rows(payments.where(F.col("status") == F.lit("Completed")), "payments", ["payment_id", "order_id", "amount"])
+    done = unique_rows(payments.where(F.col("status") == F.lit("Completed")), "payments", ["payment_id", "order_id", "amount"], by="order_id")
     return done.groupBy("order_id").agg(
         cents_sum("amount").alias("total_amount_paid"),
         F.count(F.lit(1)).alias("completed_payments"),
@@ -49,8 +50,8 @@ def paid_per_order(payments: DataFrame) -> DataFrame:
 
 def report_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Report rows with ``item_id`` still attached, unsorted."""
-    lines = unique_rows(tables["order_items"], "order_items", ["item_id", "order_id", "product_id", "quantity", "unit_price"])
-    orders = unique_rows(tables["order_headers"], "order_headers", ["order_id", "customer_id", "order_date"])
+    lines = unique_rows(tables["order_items"], "order_items", ["item_id", "order_id", "product_id", "quantity", "unit_price"], by="order_id")
+    orders = unique_rows(tables["order_headers"], "order_headers", ["order_id", "customer_id", "order_date"], by="order_id")
     customers = unique_rows(tables["customers"], "customers").select(
         "customer_id", full_name().alias("customer_name"), "email"
     )
@@ -101,8 +102,11 @@ def report_summary(report: DataFrame) -> DataFrame:
     adds an order's paid total once per line, which is how the report statistic is defined;
     ``revenue_paid`` counts it once per order.  The per-order figure is taken
     with a grouped aggregate (the value is constant within an order) and
-    attached to the line statistics as scalar subqueries.
+    attached to the line statistics as scalar subqueries.  The needed columns are
+    checkpointed once, so the report's joins do not run for each of them.
     """
+    ensure_checkpoint_dir(report.sparkSession)
+    report = report.select("customer_name", "order_id", "product_name", "quantity", "total_amount_paid").checkpoint()
     line_stats = report.agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("customer_name").alias("unique_customers"),
@@ -190,7 +194,6 @@ WHERE status = 'Completed'
 
 def run_order_line_report(spark, data_dir: str):
     """Report over the tables in ``data_dir``, also exported as CSV below the shared folder."""
-    from orderlake.session import ensure_checkpoint_dir, new_work_dir
     from orderlake.sources.tables import read_tables
 
     ensure_checkpoint_dir(spark)

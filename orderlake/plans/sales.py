@@ -24,7 +24,7 @@ def _lines(items: DataFrame, *cols: str) -> DataFrame:
 
 def subtotal_per_order(items: DataFrame) -> DataFrame:
     """Sum of line subtotals (each rounded to cents), line count and units per order in the lines."""
-    return _lines(items, "order_id", "quantity", "subtotal").groupBy("order_id").agg(
+    return unique_rows(items, "order_items", ["item_id", "order_id", "quantity", "subtotal"], by="order_id").groupBy("order_id").agg(
         cents_sum("subtotal").alias("subtotal"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),

@@ -30,9 +30,13 @@ def read_tables(spark: SparkSession, data_dir: str, tables=TABLES) -> dict[str,
     return {t: read_table(spark, data_dir, t) for t in tables}
 
 
-def unique_rows(df: DataFrame, table: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def unique_rows(df: DataFrame, table: str, columns: list[str] | tuple[str, ...] | None = None, by: str | None = None) -> DataFrame:
     """Rows of ``table`` with exact repeats reduced to one, projected on ``columns``.
 
+    With ``by``, one of ``columns``, the rows are shuffled by it alone, so a join
+    or aggregation on that column needs no shuffle of its own.  This suits a
+    column whose values are spread evenly, such as ``order_id``.
+
     The order system re-sends whole rows: in ``order_headers``, ``order_items``
     and ``payments`` two rows with the same primary key are identical copies, so
     a distinct over the key plus the needed columns equals a distinct over full
@@ -50,7 +54,8 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | tuple[str, ...]
         return df.distinct()
     key = PRIMARY_KEYS[table]
     cols = list(columns) if key in columns else [key, *columns]
-    out = df.select(*cols).distinct()
+    out = df.select(*cols)
+    out = (out.repartition(by) if by else out).distinct()
     return out if key in columns else out.select(*columns)
 
 

@@ -54,6 +54,32 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     assert got
 
 
+def test_order_sessions_end_after_half_an_hour_and_cross_midnight(spark):
+    import datetime as dt
+
+    from orderlake.plans.customers import customer_order_sessions
+
+    def at(day, hour, minute):
+        return dt.datetime(2025, 3, day, hour, minute)
+
+    rows = [
+        (1, 7, at(8, 23, 30), 1.005),
+        (2, 7, at(8, 23, 59), 2.0),
+        (3, 7, at(9, 0, 28), 3.0),  # 29 minutes later, on the next day
+        (4, 7, at(9, 0, 58), 4.0),  # exactly 30 minutes later
+        (4, 7, at(9, 0, 58), 4.0),
+        (5, 8, at(9, 0, 28), None),
+        (6, None, at(9, 0, 28), 5.0),
+    ]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_date timestamp_ntz, total_amount double")
+    found = sorted((r.customer_id, r.session_start, r.session_end, r.orders, float(r.total_amount)) for r in customer_order_sessions(orders).collect())
+    assert found == [
+        (7, at(8, 23, 30), at(9, 0, 28), 3, 6.01),
+        (7, at(9, 0, 58), at(9, 0, 58), 1, 4.0),
+        (8, at(9, 0, 28), at(9, 0, 28), 1, 0.0),
+    ]
+
+
 def test_days_between_orders_with_a_hot_customer(spark):
     import datetime as dt
     import random

@@ -17,6 +17,12 @@ def test_report_plan_is_jvm_only_and_pruned(spark, data_root):
     assert "ReadSchema: struct<payment_id:bigint,order_id:bigint,amount:double,status:string>" in plan
 
 
+def test_totals_per_order_shuffle_once(spark, data_root):
+    tables = read_tables(spark, f"{data_root}/sf0.01")
+    for df in (report.paid_per_order(tables["payments"]), sales.subtotal_per_order(tables["order_items"])):
+        assert _plan(df).count("Exchange hashpartitioning") == 1
+
+
 def test_skew_sensitive_queries_avoid_single_partition_windows(spark, data_root):
     tables = read_tables(spark, f"{data_root}/sf0.01")
     for df in (

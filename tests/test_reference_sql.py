@@ -46,6 +46,7 @@ CASES = [
     (customers.run_customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (customers.run_customer_rfm, customers.CUSTOMER_RFM_SQL),
     (customers.run_days_between_orders, customers.DAYS_BETWEEN_ORDERS_SQL),
+    (customers.run_customer_order_sessions, customers.CUSTOMER_ORDER_SESSIONS_SQL),
     (customers.run_orders_before_registration, customers.ORDERS_BEFORE_REGISTRATION_SQL),
     (quality.run_check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     (quality.run_check_not_null, quality.CHECK_NOT_NULL_SQL),
