@@ -66,8 +66,7 @@ class GenerationConfig:
 
 def draw(seed: int, tag: str, *keys: Column) -> Column:
     """A repeatable non-negative 60-bit integer from the seed, a column tag and the row keys."""
-    text = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), *[k.cast("string") for k in keys])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{tag}"), *[k.cast("bigint") for k in keys]), 4)
 
 
 def draw_range(seed: int, tag: str, lo: int, hi: int, *keys: Column) -> Column:
