@@ -8,6 +8,7 @@ ids, so the ids form one long sequence in which every document has a place.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from functools import lru_cache
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import id_and_text, read_documents
-from orderlake.llm.word_cache import ByteBpe
 from orderlake.session import new_work_dir
 
 ORC_OPTIONS = {
@@ -31,9 +31,16 @@ ORC_OPTIONS = {
 FILE_SCHEMA = "part int, before long, doc_id long, n_tokens long, ids array<int>"
 
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(ranks: bytes) -> ByteBpe:
-    return ByteBpe(ranks)
+def byte_tokenizer(ranks: bytes):
+    """The byte-level BPE tokenizer of a rank file's content; it has no special tokens."""
+    import tiktoken
+
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
 def write_token_files(docs: DataFrame, ranks: bytes, path: str, end_id: int = 0) -> None:
@@ -51,14 +58,14 @@ def write_token_files(docs: DataFrame, ranks: bytes, path: str, end_id: int = 0)
         from pyspark import TaskContext
 
         part, before = TaskContext.get().partitionId(), 0
-        end = end_id.to_bytes(4, "little")
+        encode = byte_tokenizer(shared.value).encode_to_numpy
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                ids = [_tokenizer(shared.value).encode(text) + end for text in batch.column(1).to_pylist()]
-                counts = np.array([len(x) // 4 for x in ids])
+                ids = [np.append(encode(text), np.uint32(end_id)) for text in batch.column(1).to_pylist()]
+                counts = np.array([len(x) for x in ids])
                 ends = np.r_[0, np.cumsum(counts)]
-                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                flat = pa.array(np.concatenate(ids).view(np.int32))
                 columns = [np.full(len(ids), part, np.int32), before + ends[:-1], batch.column(0), counts, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["part", "before", "doc_id", "n_tokens", "ids"])

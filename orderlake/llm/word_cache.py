@@ -8,17 +8,12 @@ worker keeps the ids of those it has met, as packed little-endian unsigned
 
 from __future__ import annotations
 
-import base64
-import re
 import unicodedata
 from array import array
 
 #: Parts kept in one cache; about 200 bytes each.
 MAX_PARTS = 250_000
 
-#: What the tokenizers' patterns call white space.
-SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-
 
 class PartIds(dict):
     """Part of a text -> its packed ids, computed by ``encode`` when first asked for."""
@@ -91,31 +86,3 @@ def _printable(text: str) -> str:
     if text.isascii() and text.isprintable():
         return text
     return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-
-
-class ByteBpe:
-    """A byte-level BPE tokenizer that keeps white space, from its rank file."""
-
-    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-    def __init__(self, ranks: bytes):
-        import tiktoken
-
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.ordinary = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        self.parts = PartIds(lambda part: packed(self.ordinary(part)))
-        self.spaced = PartIds(self._spaced, 3 * MAX_PARTS)
-        self.runs = [c + " " for c in SPACES]
-        self.chunks = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+").findall
-
-    def _spaced(self, part: str) -> bytes:
-        if part[-1:] in (".", ",") and part[:-1].isalpha():  # a mark after a word is encoded apart
-            return self.spaced[part[:-1]] + self.parts[part[-1]]
-        return packed(self.ordinary(" " + part))
-
-    def encode(self, text: str) -> bytes:
-        # A run of white space is cut as a whole, so a space that continues one is no place to cut.
-        if any(run in text for run in self.runs):
-            return b"".join(map(self.parts.__getitem__, self.chunks(text)))
-        first, *rest = text.split(" ")
-        return self.parts[first] + b"".join(map(self.spaced.__getitem__, rest))

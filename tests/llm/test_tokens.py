@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.packing import closest_fill, pack_sequences, read_definition
 from orderlake.llm.pieces import PieceBpe, decode_pieces, encode_pieces
-from orderlake.llm.token_files import read_token_files, with_checksums, write_token_files
-from orderlake.llm.word_cache import ByteBpe, WordBpe
+from orderlake.llm.token_files import byte_tokenizer, read_token_files, with_checksums, write_token_files
+from orderlake.llm.word_cache import WordBpe
 
 ODD = list("aabbeerst1' \n\t \xa0é½\x1c\x85.▁ΩΣİK中́😀ß　\x00")
 
@@ -30,11 +30,12 @@ def test_word_and_byte_tokenizers(rows, tokenizers_dir):
     texts = [*odd_texts(), *(text or "" for _, text, *_ in rows)]
     with open(f"{tokenizers_dir}/byte_bpe_50k.tiktoken", "rb") as file:
         ranks = file.read()
-    for name, own in (("word_bpe_49k.json", WordBpe(read_definition("word_bpe_49k.json", tokenizers_dir))), ("byte_bpe_50k.json", ByteBpe(ranks))):
+    words = WordBpe(read_definition("word_bpe_49k.json", tokenizers_dir))
+    for name, own in (("word_bpe_49k.json", lambda text: ids(words.encode(text))), ("byte_bpe_50k.json", byte_tokenizer(ranks).encode_ordinary)):
         library = Tokenizer.from_file(f"{tokenizers_dir}/{name}")
         library.encode_special_tokens = True
         for text, encoding in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-            assert ids(own.encode(text)) == encoding.ids, repr(text[:80])
+            assert own(text) == encoding.ids, repr(text[:80])
 
 
 def test_pieces_match_the_library(tokenizers_dir):
@@ -99,10 +100,10 @@ def test_token_files(spark, docs, rows, no_docs, tokenizers_dir, scratch):
         ranks = file.read()
     write_token_files(docs, ranks, f"{scratch}/tokens")
     tokens = read_token_files(spark, f"{scratch}/tokens")
-    encode, start = ByteBpe(ranks).encode, 0
+    encode, start = byte_tokenizer(ranks).encode_ordinary, 0
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     for row, (_, text, *_) in zip(tokens.orderBy("start").collect(), ordered, strict=True):
-        expected = ids(encode(text or "")) + [0]
+        expected = encode(text or "") + [0]
         assert (row.start, row.n_tokens, row.ids) == (start, len(expected), expected)
         start += len(expected)
     sums = {r.start: r.ids_crc32 for r in with_checksums(tokens).collect()}
