@@ -15,6 +15,7 @@ pass through the driver.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -48,8 +49,10 @@ MASKED = 0.15
 RATE = 0.1
 #: Training steps for each lot of documents.
 STEPS = 8
+#: Trained copies of the weights that are averaged at once.
+MERGED = 64
 #: Words scored at once.
-EXAMPLES = 4096
+EXAMPLES = 16_384
 
 Weights = dict[str, np.ndarray]
 
@@ -59,14 +62,32 @@ def first_weights(seed: int = 1) -> Weights:
     return {name: random.normal(0, 0 if "bias" in name else 0.1, shape).astype(np.float32) for name, shape in SHAPES.items()}
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(inputs: np.ndarray, matrix: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's log-probability of its chosen column, with the exponentials of all columns and their sums.
+
+    The inputs lie between -1 and 1, so the weights tell whether an exponential could overflow.
+    """
+    x = inputs @ matrix
+    x += bias
+    if np.abs(matrix).sum(axis=0).max() + np.abs(bias).max() > 80:
+        x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    sums = x @ np.ones(x.shape[1], x.dtype)
+    return picked - np.log(sums), x, sums
+
+
+def _error(exponentials: np.ndarray, sums: np.ndarray, chosen: np.ndarray, examples: int) -> np.ndarray:
+    """The gradient of the mean negative log-probability over ``examples``, in place of the exponentials."""
+    exponentials /= sums[:, None]
+    exponentials[np.arange(len(sums)), chosen] -= 1
+    exponentials /= examples
+    return exponentials
 
 
 def _by_class(groups: np.ndarray):
     """Each class that occurs in ``groups`` with the places where it does."""
-    order = np.argsort(groups, kind="stable")
+    order = np.argsort(groups.astype(np.uint8), kind="stable")
     starts = np.flatnonzero(np.r_[True, groups[order][1:] != groups[order][:-1]]) if len(groups) else []
     for places in np.split(order, starts[1:]) if len(groups) else ():
         yield groups[places[0]], places
@@ -77,36 +98,31 @@ def log_probabilities(weights: Weights, context: np.ndarray, words: np.ndarray,
 
     With ``gradient``, adds the gradient of the mean negative log-probability to it.
     """
-    inputs = weights["words"][context].reshape(len(words), -1)
+    inputs = weights["words"].take(context, axis=0).reshape(len(words), -1)
     hidden = np.tanh(inputs @ weights["mix"] + weights["mix_bias"])
     group, member = words // CLASS, words % CLASS
-    every = np.arange(len(words))
-    classes = _log_softmax(hidden @ weights["class"] + weights["class_bias"])
-    result = classes[every, group]
+    result, *classes = _softmax(hidden, weights["class"], weights["class_bias"], group)
     if gradient is not None:
-        error = np.exp(classes)
-        error[every, group] -= 1
-        error /= len(words)
+        error = _error(*classes, group, len(words))
         gradient["class"] += hidden.T @ error
         gradient["class_bias"] += error.sum(axis=0)
         back = error @ weights["class"].T
     for g, places in _by_class(group):
         own = hidden[places]
-        members = _log_softmax(own @ weights["member"][g] + weights["member_bias"][g])
-        rows = np.arange(len(places))
-        result[places] += members[rows, member[places]]
+        found, *members = _softmax(own, weights["member"][g], weights["member_bias"][g], member[places])
+        result[places] += found
         if gradient is not None:
-            error = np.exp(members)
-            error[rows, member[places]] -= 1
-            error /= len(words)
+            error = _error(*members, member[places], len(words))
             gradient["member"][g] += own.T @ error
             gradient["member_bias"][g] += error.sum(axis=0)
             back[places] += error @ weights["member"][g].T
-    if gradient is not None:
+    if gradient is not None and len(words):
         back *= 1 - hidden**2
         gradient["mix"] += inputs.T @ back
         gradient["mix_bias"] += back.sum(axis=0)
-        np.add.at(gradient["words"], context.ravel(), (back @ weights["mix"].T).reshape(-1, WIDTH))
+        order = np.argsort(context, axis=None, kind="stable")
+        used, starts = np.unique(context.ravel()[order], return_index=True)
+        gradient["words"][used] += np.add.reduceat((back @ weights["mix"].T).reshape(-1, WIDTH)[order], starts)
     return result
 
 
@@ -158,8 +174,11 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
     return {row.word: at for at, row in enumerate(top, 1)}
 
 
-def _rare(word: str) -> int:
-    return SIZE - RARE + zlib.crc32(word.encode()) % RARE
+class WordIds(dict):
+    """Frequent words with their ids; any other word gets one of the shared ids."""
+
+    def __missing__(self, word: str) -> int:
+        return SIZE - RARE + zlib.crc32(word.encode()) % RARE
 
 
 def encode_words(docs: DataFrame, words: dict[str, int]) -> DataFrame:
@@ -167,8 +186,8 @@ def encode_words(docs: DataFrame, words: dict[str, int]) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(words)
 
     def encode(texts: pd.Series) -> pd.Series:
-        get = known.value.get
-        return pd.Series([np.array([get(w) or _rare(w) for w in text.lower().split()], np.uint16).tobytes() for text in texts])
+        get = WordIds(known.value).__getitem__
+        return pd.Series([array("H", map(get, text.lower().split())).tobytes() for text in texts])
 
     return docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids"))
 
@@ -198,26 +217,24 @@ def _train_round(encoded: DataFrame, weights: Weights, seed: int) -> Weights:
         import pyarrow as pa
         from pyspark import TaskContext
 
-        own = {name: values.copy() for name, values in shared.value.items()}
-        examples = train(own, masked(batches, np.random.default_rng([seed, TaskContext.get().partitionId()])))
+        own, task = {name: values.copy() for name, values in shared.value.items()}, TaskContext.get().partitionId()
+        examples = train(own, masked(batches, np.random.default_rng([seed, task])))
         if examples:
-            columns = [pa.array(own.keys()), pa.array([examples] * len(own)), pa.array([v.tobytes() for v in own.values()])]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "examples", "values"])
-
-    def mean(batches):
-        import pyarrow as pa
-
-        sums, counts = {}, Counter()
-        for batch in batches:
-            for name, n, values in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[name] = sums.get(name, 0.0) + n * np.frombuffer(values, np.float32).astype(np.float64)
-                counts[name] += n
-        means = [(total / counts[name]).astype(np.float32).tobytes() for name, total in sums.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.string()), pa.array(means, pa.binary())], ["name", "values"])
-
-    trained = encoded.select("ids").mapInArrow(local, "name string, examples long, values binary")
-    parts = trained.repartition("name").mapInArrow(mean, "name string, values binary").collect()
-    return weights | {part["name"]: np.frombuffer(part["values"], np.float32).reshape(SHAPES[part["name"]]) for part in parts}
+            yield pa.RecordBatch.from_pydict({"task": [task] * len(own), "name": list(own), "examples": [examples] * len(own), "values": [v.tobytes() for v in own.values()]})
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(values, np.float32).astype(np.float64) for n, values in zip(rows["examples"], rows["values"]))
+        examples = rows["examples"].sum()
+        return pd.DataFrame({"task": rows["task"].min(), "name": rows["name"].iloc[0], "examples": examples, "values": [(total / examples).astype(np.float32).tobytes()]})
+
+    schema = "task long, name string, examples long, values binary"
+    trained = encoded.select("ids").mapInArrow(local, schema)
+    # However many tasks there are, no group takes more than MERGED copies.
+    copies = encoded.rdd.getNumPartitions()
+    while copies > 1:
+        copies = -(-copies // MERGED)
+        trained = trained.withColumn("task", F.col("task") % copies).groupBy("task", "name").applyInPandas(mean, schema)
+    return weights | {part["name"]: np.frombuffer(part["values"], np.float32).reshape(SHAPES[part["name"]]) for part in trained.collect()}
 
 
 def fit(encoded: DataFrame, rounds: int = ROUNDS, seed: int = 1) -> Weights:
