@@ -151,16 +151,16 @@ def category_month_rollup(orders: DataFrame, items: DataFrame, products: DataFra
         .groupBy("month", "category")
         .agg(cents_sum("subtotal").alias("line_revenue"), F.sum("quantity").alias("units"))
     )
-    rolled = cells.rollup("month", "category").agg(
+    # A cell of nothing gives the total its row even without lines; it counts for no other row.
+    nothing = orders.sparkSession.range(1).selectExpr("CAST(NULL AS date) AS month", "CAST(NULL AS string) AS category", "0 AS line_revenue", "0L AS units", "0 AS _cells")
+    rolled = cells.withColumn("_cells", F.lit(1)).unionByName(nothing).rollup("month", "category").agg(
         F.sum("line_revenue").cast(MONEY_SUM).alias("line_revenue"),
         F.sum("units").cast("bigint").alias("units"),
+        F.sum("_cells").alias("_cells"),
         F.grouping_id().alias("_gid"),
     )
-    level = F.when(F.col("_gid") == 0, "month_category").otherwise("month")
-    parts = rolled.where("_gid < 3").select(level.alias("level"), "month", "category", "line_revenue", "units")
-    # The total comes from an aggregate of its own, which gives a row even without lines.
-    total = cells.agg(cents_sum("line_revenue").alias("line_revenue"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
-    return parts.unionByName(total.select(F.lit("all").alias("level"), F.lit(None).cast("date").alias("month"), F.lit(None).cast("string").alias("category"), "line_revenue", "units"))
+    level = F.when(F.col("_gid") == 0, "month_category").when(F.col("_gid") == 1, "month").otherwise("all")
+    return rolled.where("_gid = 3 OR _cells > 0").select(level.alias("level"), "month", "category", "line_revenue", "units")
 
 
 def run_order_status_breakdown(spark, data_dir):
