@@ -5,7 +5,13 @@ side of it.  The sum of the log-probabilities of all words, each given its
 neighbours, is the document's score; fluent text of the corpus's kind scores
 high per word, shuffled or foreign text low.
 
-The vocabulary comes from the word counts of the whole corpus.  Training reads
+The vocabulary comes from the word counts of the whole corpus.  The network
+knows frequent words one by one and rare words in groups; the probability of a
+rare word is that of its group times the word's share of the group's
+occurrences.  Scored documents are always among the counted ones, so no share
+is zero.
+
+Training reads
 all documents once per round: every task masks 15% of its positions, starts
 from the shared weights and trains its own copy, and Spark averages the copies,
 weighted by their number of examples.  Only the weights, whose size is fixed,
@@ -14,13 +20,13 @@ pass through the driver.
 
 from __future__ import annotations
 
-import zlib
 from array import array
-from collections import Counter
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import id_and_text, read_documents, stored
@@ -28,7 +34,7 @@ from orderlake.llm.documents import id_and_text, read_documents, stored
 #: Words are ranked by frequency and predicted in two steps: a class of 64, then a word in it.
 CLASS = 64
 CLASSES = 64
-#: Ids at the end that rare words share, by hash.
+#: Ids at the end, each for a group of rare words, by hash.
 RARE = 4 * CLASS
 SIZE = CLASS * CLASSES
 #: Id 0 stands before and after every document.
@@ -53,6 +59,8 @@ STEPS = 8
 MERGED = 64
 #: Words scored at once.
 EXAMPLES = 16_384
+#: Words after which a lot of documents with a dictionary of its own ends.
+LOT = 1 << 21
 
 Weights = dict[str, np.ndarray]
 
@@ -151,45 +159,76 @@ def contexts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.stack([flat[at - 2], flat[at - 1], flat[at + 1], flat[at + 2]], axis=1), flat[at], number
 
 
-def vocabulary(docs: DataFrame) -> dict[str, int]:
-    """The most frequent words of all documents, by falling frequency, from id 1 on."""
+def _numbered_words(docs: DataFrame) -> DataFrame:
+    """The documents in lots, each with a dictionary of its own.
+
+    A row is either a document, with the numbers of its words as packed 32-bit
+    integers, or a word of the lot, with its number and how often it occurs there.
+    """
 
-    def count(batches):
+    def number(batches):
         import pyarrow as pa
+        from pyspark import TaskContext
 
-        def table(counts):
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        schema = pa.schema([("lot", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.binary()), ("word", pa.string()), ("number", pa.int32()), ("n", pa.int64())])
 
-        counts = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(text.lower().split())
-                if len(counts) > 500_000:
-                    yield table(counts)
-                    counts.clear()
-        yield table(counts)
-
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(SIZE - RARE - 1).collect()
-    return {row.word: at for at, row in enumerate(top, 1)}
+        def tables(lot, numbers, ids, documents):
+            counts = np.bincount(np.frombuffer(b"".join(documents), np.uint32), minlength=len(numbers))
+            for size, columns in (len(ids), {"doc_id": ids, "numbers": documents}), (len(numbers), {"word": list(numbers), "number": range(len(numbers)), "n": counts}):
+                columns["lot"] = [lot] * size
+                if size:
+                    yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
+        lot, size, numbers, ids, documents = TaskContext.get().partitionId() << 32, 0, defaultdict(count().__next__), [], []
+        for batch in batches:
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = array("I", map(numbers.__getitem__, text.lower().split()))
+                ids.append(doc_id)
+                documents.append(words.tobytes())
+                size += len(words)
+                if size >= LOT:
+                    yield from tables(lot, numbers, ids, documents)
+                    lot, size, numbers, ids, documents = lot + 1, 0, defaultdict(count().__next__), [], []
+        yield from tables(lot, numbers, ids, documents)
 
-class WordIds(dict):
-    """Frequent words with their ids; any other word gets one of the shared ids."""
+    return docs.select("doc_id", "text").mapInArrow(number, "lot long, doc_id long, numbers binary, word string, number int, n long")
 
-    def __missing__(self, word: str) -> int:
-        return SIZE - RARE + zlib.crc32(word.encode()) % RARE
 
+def word_ids(words: DataFrame) -> DataFrame:
+    """``words_lot``, ``number``, ``id`` and ``log_share`` for every ``word`` of every ``lot``, which has it ``n`` times.
 
-def encode_words(docs: DataFrame, words: dict[str, int]) -> DataFrame:
-    """``doc_id`` and ``ids``, the word ids of each document as packed 16-bit integers."""
-    known = docs.sparkSession.sparkContext.broadcast(words)
+    The most frequent words have ids of their own, by falling frequency from 1
+    on; the others share ids by hash.  ``log_share`` is the logarithm of a
+    word's part in all occurrences of its id, so 0 for the frequent ones.
+    """
+    same = Window.partitionBy("word")
+    first = F.row_number().over(same.orderBy("lot")) == 1
+    counted = stored(words.select("lot", "number", "word", F.sum("n").over(same).alias("n"), first.alias("first")), "pseudo_likelihood")
+    top = counted.where("first").orderBy(F.desc("n"), "word").select("word").limit(SIZE - RARE - 1).collect()
+    known = words.sparkSession.createDataFrame([(row.word, at) for at, row in enumerate(top, 1)], "word string, known int")
+    shared = SIZE - RARE + F.crc32(F.col("word").cast("binary")) % RARE
+    ids = counted.join(F.broadcast(known), "word", "left").withColumn("id", F.coalesce("known", shared).cast("int"))
+    totals = ids.where("first").groupBy("id").agg(F.sum("n").alias("total"))
+    return ids.join(F.broadcast(totals), "id").select(F.col("lot").alias("words_lot"), "number", "id", F.log(F.col("n") / F.col("total")).alias("log_share"))
+
+
+def encode_words(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``ids``, the word ids of each document as packed 16-bit integers, and ``log_share``, the sum over its words."""
+    lots = stored(_numbered_words(docs), "pseudo_likelihood")
+    words = word_ids(lots.where("word IS NOT NULL"))
+
+    def encode(documents, words):
+        import pyarrow as pa
 
-    def encode(texts: pd.Series) -> pd.Series:
-        get = WordIds(known.value).__getitem__
-        return pd.Series([array("H", map(get, text.lower().split())).tobytes() for text in texts])
+        number = words.column("number").to_numpy()
+        ids, shares = np.zeros(len(number), np.uint16), np.zeros(len(number))
+        ids[number], shares[number] = words.column("id").to_numpy(), words.column("log_share").to_numpy()
+        numbers = [np.frombuffer(packed, np.uint32) for packed in documents.column("numbers").to_pylist()]
+        columns = [documents.column("doc_id"), pa.array([ids[n].tobytes() for n in numbers], pa.binary()), pa.array([shares[n].sum() for n in numbers], pa.float64())]
+        return pa.table(columns, ["doc_id", "ids", "log_share"])
 
-    return docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids"))
+    documents = lots.where("numbers IS NOT NULL").select("lot", "doc_id", "numbers")
+    return documents.groupBy("lot").cogroup(words.groupBy("words_lot")).applyInArrow(encode, "doc_id long, ids binary, log_share double")
 
 
 def _documents(batch, rows: int = 200):
@@ -256,10 +295,10 @@ def score(encoded: DataFrame, weights: Weights) -> DataFrame:
             for part, documents in _documents(batch):
                 context, words, number = contexts(documents)
                 each = [log_probabilities(shared.value, context[at : at + EXAMPLES], words[at : at + EXAMPLES]) for at in range(0, len(words), EXAMPLES)]
-                total = np.bincount(number, np.concatenate([np.zeros(0), *each]), len(documents))
+                total = np.bincount(number, np.concatenate([np.zeros(0), *each]), len(documents)) + part.column("log_share").to_numpy()
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(d) for d in documents]), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(scores, "doc_id long, n_words long, log_likelihood double")
+    return encoded.select("doc_id", "ids", "log_share").mapInArrow(scores, "doc_id long, n_words long, log_likelihood double")
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -268,7 +307,7 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS, id_col: str = "doc_id
     Repeated rows and NULL ids come back with their scores like any others.
     """
     docs = id_and_text(docs, id_col, text_col)
-    encoded = stored(encode_words(docs, vocabulary(docs)), "pseudo_likelihood")
+    encoded = stored(encode_words(docs), "pseudo_likelihood")
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
     return score(encoded, fit(encoded, rounds)).withColumn("mean_log_likelihood", mean)
 

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderlake.llm.licenses import NOTICES, PHRASES, scan_licences
-from orderlake.llm.pseudo_likelihood import score_documents
+from orderlake.llm.pseudo_likelihood import score_documents, word_ids
 from orderlake.llm.quality import drop_low_quality, measure, quality
 from orderlake.llm.sharding import lookup_table, place_in_shards, write_shards
 
@@ -96,3 +96,23 @@ def test_scores_tell_order_from_disorder(spark, docs, rows, no_docs):
     assert found.count() == len(rows)
     assert found.where("n_words = 0 AND log_likelihood = 0 AND mean_log_likelihood IS NULL").count() == sum(not (r[1] or "").split() for r in rows)
     assert score_documents(no_docs).count() == 0
+
+
+def test_rare_words_score_below_frequent_ones(spark):
+    """Texts of words that occur nowhere else score below ordinary texts, though the network knows rare words only in groups."""
+    random.seed(7)
+    ordinary = [f"word{n}" for n in range(3000)]
+    data = [(n, " ".join(random.choices(ordinary, k=100))) for n in range(2000)]
+    # Words made up for the test.
+    data += [(2000 + n, " ".join(f"x{random.getrandbits(60):x}" for _ in range(100))) for n in range(1000)]
+    scores = {r.doc_id: r.mean_log_likelihood for r in score_documents(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert min(scores[n] for n in range(2000)) > max(scores[2000 + n] for n in range(1000))
+
+
+def test_shares_of_rare_words_add_up(spark):
+    """Every frequent word has an id of its own; the shares of the words behind any other id add up to 1."""
+    lots = [(lot, n, f"word{n}", 1 + 9000 // (n + 1)) for lot in range(2) for n in range(9000)]
+    found = word_ids(spark.createDataFrame(lots, "lot long, number int, word string, n long")).where("words_lot = 1")
+    found = found.groupBy("id").agg(F.count("*").alias("words"), F.sum(F.exp("log_share")).alias("share")).collect()
+    assert sum(r.words for r in found) == 9000 and all(abs(r.share - 1) < 1e-9 for r in found)
+    assert sum(r.words == 1 for r in found) >= 3839 and 0 not in {r.id for r in found}
