@@ -12,9 +12,10 @@ occurrences.  Scored documents are always among the counted ones, so no share
 is zero.
 
 Training reads
-all documents once per round: every task masks 15% of its positions, starts
-from the shared weights and trains its own copy, and Spark averages the copies,
-weighted by their number of examples.  Only the weights, whose size is fixed,
+all documents once per round: every task masks its share of the positions,
+starts from the shared weights and trains its own copy, and Spark averages the
+copies, weighted by their number of examples.  Each round masks other
+positions, and all rounds together mask every position once.  Only the weights, whose size is fixed,
 pass through the driver.
 """
 
@@ -51,13 +52,12 @@ SHAPES = {
     "member_bias": (CLASSES, CLASS),
 }
 ROUNDS = 2
-MASKED = 0.15
 RATE = 0.1
-#: Training steps for each lot of documents.
+#: Training steps for each lot of documents; more if a step would have over EXAMPLES words.
 STEPS = 8
 #: Trained copies of the weights that are averaged at once.
 MERGED = 64
-#: Words scored at once.
+#: Words scored or trained on at once.
 EXAMPLES = 16_384
 #: Words after which a lot of documents with a dictionary of its own ends.
 LOT = 1 << 21
@@ -93,12 +93,9 @@ def _error(exponentials: np.ndarray, sums: np.ndarray, chosen: np.ndarray, examp
     return exponentials
 
 
-def _by_class(groups: np.ndarray):
-    """Each class that occurs in ``groups`` with the places where it does."""
-    order = np.argsort(groups.astype(np.uint8), kind="stable")
-    starts = np.flatnonzero(np.r_[True, groups[order][1:] != groups[order][:-1]]) if len(groups) else []
-    for places in np.split(order, starts[1:]) if len(groups) else ():
-        yield groups[places[0]], places
+def _sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each column; as a product it is faster."""
+    return np.ones(len(rows), rows.dtype) @ rows
 
 
 def log_probabilities(weights: Weights, context: np.ndarray, words: np.ndarray, gradient: Weights | None = None) -> np.ndarray:
@@ -106,31 +103,39 @@ def log_probabilities(weights: Weights, context: np.ndarray, words: np.ndarray,
 
     With ``gradient``, adds the gradient of the mean negative log-probability to it.
     """
+    order = np.argsort((words // CLASS).astype(np.uint8), kind="stable")  # so that each class is one slice
+    context, words = context.take(order, axis=0), words.take(order)
     inputs = weights["words"].take(context, axis=0).reshape(len(words), -1)
     hidden = np.tanh(inputs @ weights["mix"] + weights["mix_bias"])
     group, member = words // CLASS, words % CLASS
-    result, *classes = _softmax(hidden, weights["class"], weights["class_bias"], group)
+    found, *classes = _softmax(hidden, weights["class"], weights["class_bias"], group)
     if gradient is not None:
         error = _error(*classes, group, len(words))
         gradient["class"] += hidden.T @ error
-        gradient["class_bias"] += error.sum(axis=0)
+        gradient["class_bias"] += _sums(error)
         back = error @ weights["class"].T
-    for g, places in _by_class(group):
-        own = hidden[places]
-        found, *members = _softmax(own, weights["member"][g], weights["member_bias"][g], member[places])
-        result[places] += found
+    ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+    for g, own in enumerate(map(slice, ends, ends[1:])):
+        if own.start == own.stop:
+            continue
+        each, *members = _softmax(hidden[own], weights["member"][g], weights["member_bias"][g], member[own])
+        found[own] += each
         if gradient is not None:
-            error = _error(*members, member[places], len(words))
-            gradient["member"][g] += own.T @ error
-            gradient["member_bias"][g] += error.sum(axis=0)
-            back[places] += error @ weights["member"][g].T
+            error = _error(*members, member[own], len(words))
+            gradient["member"][g] += hidden[own].T @ error
+            gradient["member_bias"][g] += _sums(error)
+            back[own] += error @ weights["member"][g].T
     if gradient is not None and len(words):
-        back *= 1 - hidden**2
+        back *= 1 - hidden * hidden
         gradient["mix"] += inputs.T @ back
-        gradient["mix_bias"] += back.sum(axis=0)
-        order = np.argsort(context, axis=None, kind="stable")
-        used, starts = np.unique(context.ravel()[order], return_index=True)
-        gradient["words"][used] += np.add.reduceat((back @ weights["mix"].T).reshape(-1, WIDTH)[order], starts)
+        gradient["mix_bias"] += _sums(back)
+        near = context.ravel().astype(np.uint16)
+        places = np.argsort(near, kind="stable")
+        near = near.take(places)
+        starts = np.flatnonzero(np.r_[True, near[1:] != near[:-1]])
+        gradient["words"][near[starts]] += np.add.reduceat((back @ weights["mix"].T).reshape(-1, WIDTH).take(places, axis=0), starts)
+    result = np.empty_like(found)
+    result[order] = found
     return result
 
 
@@ -238,17 +243,22 @@ def _documents(batch, rows: int = 200):
         yield part, [np.frombuffer(ids, np.uint16).astype(np.int64) for ids in part.column("ids").to_pylist()]
 
 
-def _train_round(encoded: DataFrame, weights: Weights, seed: int) -> Weights:
+def masked(documents: list[np.ndarray], turn: int, rounds: int) -> np.ndarray:
+    """The places, among all words of some documents, that a round masks: in each document every ``rounds``-th word."""
+    return np.flatnonzero(np.concatenate([np.zeros(0, bool), *(np.arange(len(ids)) % rounds == turn for ids in documents)]))
+
+
+def _train_round(encoded: DataFrame, weights: Weights, seed: int, turn: int, rounds: int) -> Weights:
     """One round of training: the mean of the weights that the tasks arrive at."""
     shared = encoded.sparkSession.sparkContext.broadcast(weights)
 
-    def masked(batches, random):
+    def examples_of(batches, random):
         for batch in batches:
             for _, documents in _documents(batch):
                 context, words, _ = contexts(documents)
-                chosen = np.flatnonzero(random.random(len(words)) < MASKED)
+                chosen = masked(documents, turn, rounds)
                 random.shuffle(chosen)
-                for some in np.array_split(chosen, STEPS):
+                for some in np.array_split(chosen, max(STEPS, -(-len(chosen) // EXAMPLES))):
                     if len(some):
                         yield context[some], words[some]
 
@@ -257,7 +267,7 @@ def _train_round(encoded: DataFrame, weights: Weights, seed: int) -> Weights:
         from pyspark import TaskContext
 
         own, task = {name: values.copy() for name, values in shared.value.items()}, TaskContext.get().partitionId()
-        examples = train(own, masked(batches, np.random.default_rng([seed, task])))
+        examples = train(own, examples_of(batches, np.random.default_rng([seed, turn, task])))
         if examples:
             yield pa.RecordBatch.from_pydict({"task": [task] * len(own), "name": list(own), "examples": [examples] * len(own), "values": [v.tobytes() for v in own.values()]})
 
@@ -280,7 +290,7 @@ def fit(encoded: DataFrame, rounds: int = ROUNDS, seed: int = 1) -> Weights:
     """Weights trained on all documents of ``encoded``; without a word in them, the first weights."""
     weights = first_weights(seed)
     for turn in range(rounds):
-        weights = _train_round(encoded, weights, seed + turn)
+        weights = _train_round(encoded, weights, seed, turn, rounds)
     return weights
 
 

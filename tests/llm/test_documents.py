@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from orderlake.llm.licenses import NOTICES, PHRASES, scan_licences
-from orderlake.llm.pseudo_likelihood import score_documents, word_ids
+from orderlake.llm.pseudo_likelihood import first_weights, fit, masked, score_documents, word_ids
 from orderlake.llm.quality import drop_low_quality, measure, quality
 from orderlake.llm.sharding import lookup_table, place_in_shards, write_shards
 
@@ -116,3 +117,13 @@ def test_shares_of_rare_words_add_up(spark):
     found = found.groupBy("id").agg(F.count("*").alias("words"), F.sum(F.exp("log_share")).alias("share")).collect()
     assert sum(r.words for r in found) == 9000 and all(abs(r.share - 1) < 1e-9 for r in found)
     assert sum(r.words == 1 for r in found) >= 3839 and 0 not in {r.id for r in found}
+
+
+def test_training_masks_every_word_once(spark):
+    """All rounds together reach every position, so the vectors of all words move, each being next to a masked one."""
+    documents = [np.arange(n) for n in (0, 1, 7, 50)]
+    for rounds in 1, 2, 3:
+        assert sorted(np.concatenate([masked(documents, turn, rounds) for turn in range(rounds)])) == list(range(58))
+    ids = np.arange(1, 3001, dtype=np.uint16)
+    weights = fit(spark.createDataFrame([(1, bytearray(ids.tobytes()))], "doc_id long, ids binary"))
+    assert (weights["words"] != first_weights()["words"])[ids].any(axis=1).all()
