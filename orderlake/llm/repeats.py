@@ -122,7 +122,7 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.r_[False, flags, False].astype(np.int8))).reshape(-1, 2)
 
 
-SHARD_SCHEMA = "anchor long, stretch long, low long, high long, mark long"
+SHARD_SCHEMA = "anchor long, stretch long, low long, high long, shard long, mark long"
 
 
 def _search_shards(length: int):
@@ -134,21 +134,21 @@ def _search_shards(length: int):
 
     def rows(waiting):
         out = []
-        for (anchor, stretch, text, shards), repeated in zip(waiting, repeated_starts([w[2] for w in waiting], length)):
-            out += [(anchor, stretch, low, high, None) for low, high in _runs(repeated).tolist()]
+        for (anchor, stretch, text, shard, shards), repeated in zip(waiting, repeated_starts([w[2] for w in waiting], length)):
+            out += [(anchor, stretch, low, high, shard, None) for low, high in _runs(repeated).tolist()]
             if shards > 1:
                 values, powers, inverse = _tables()
                 sums = np.r_[np.uint64(0), np.cumsum(values[np.frombuffer(text, np.uint8)] * powers[: len(text)])]
                 marks = _mixed((sums[length:] - sums[:-length]) * inverse[: len(text) - length + 1]).view(np.int64).tolist()
-                out += [(anchor, stretch, at, at + 1, mark) for at, mark in enumerate(marks)]
+                out += [(anchor, stretch, at, at + 1, shard, mark) for at, mark in enumerate(marks)]
         return out
 
     def search(batches):
         import pyarrow as pa
 
         def table(waiting):
-            columns = list(zip(*rows(waiting))) or [()] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "stretch", "low", "high", "mark"])
+            columns = list(zip(*rows(waiting))) or [()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "stretch", "low", "high", "shard", "mark"])
 
         waiting, size, group = [], 0, None
         for batch in batches:
@@ -157,7 +157,7 @@ def _search_shards(length: int):
                     yield table(waiting)
                     waiting, size = [], 0
                 group = (anchor, shard)
-                waiting.append((anchor, stretch, text, shards))
+                waiting.append((anchor, stretch, text, shard, shards))
                 size += len(text)
         if waiting:
             yield table(waiting)
@@ -165,11 +165,17 @@ def _search_shards(length: int):
     return search
 
 
-def _merge_shards(strings: pd.DataFrame) -> pd.DataFrame:
-    """Of one anchor's strings from several shards, those whose mark binary search finds more than once."""
-    marks = np.sort(strings["mark"].to_numpy())
-    found = np.searchsorted(marks, strings["mark"], "right") - np.searchsorted(marks, strings["mark"], "left")
-    return strings[found > 1]
+def _merge_shards(counts: pd.DataFrame) -> pd.DataFrame:
+    """Of one anchor's marks, with their counts ``n`` in several shards, those that binary search finds more than once."""
+    counts = counts.sort_values("mark")
+    marks, before = counts["mark"].to_numpy(), np.r_[0, np.cumsum(counts["n"])]
+    found = before[np.searchsorted(marks, marks, "right")] - before[np.searchsorted(marks, marks, "left")]
+    return counts.loc[found > 1, ["anchor", "mark"]].drop_duplicates()
+
+
+def shard_counts(strings: DataFrame) -> DataFrame:
+    """How often each shard has a mark; a passage that many texts share is one row a shard, and combined before the shuffle."""
+    return strings.groupBy("anchor", "shard", "mark").agg(F.count(F.lit(1)).alias("n"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = MAX_STRETCHES) -> DataFrame:
@@ -190,12 +196,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = M
     )
     texts = texts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
     found = stored(texts.mapInArrow(_search_shards(length), SHARD_SCHEMA), "stretches")
-    strings = found.where("mark IS NOT NULL").withColumn("part", F.shiftright("mark", 52))
-    merged = strings.groupBy("anchor", "part").applyInPandas(lambda part: _merge_shards(part)[["anchor", "stretch", "low", "high"]], "anchor long, stretch long, low long, high long")
+    strings = found.where("mark IS NOT NULL")
+    repeated = shard_counts(strings).groupBy("anchor", F.shiftright("mark", 52)).applyInPandas(_merge_shards, "anchor long, mark long")
+    merged = strings.join(repeated, ["anchor", "mark"]).select("anchor", "stretch", "low", "high")
 
     ranges = (
         kinds.where("n > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("low"), F.col("place.starts").alias("high"))
-        .unionAll(found.where("mark IS NULL").drop("mark"))
+        .unionAll(found.where("mark IS NULL").drop("shard", "mark"))
         .unionAll(merged)
     )
     spans = every.join(ranges, ["anchor", "stretch"]).select("document", F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high")).alias("span"))

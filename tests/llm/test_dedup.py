@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import drop_equal_texts, equal_texts
-from orderlake.llm.repeats import cut_repeats, repeated_starts
+from orderlake.llm.repeats import _merge_shards, cut_repeats, repeated_starts, shard_counts
 from orderlake.llm.simhash import bucket_links, drop_near_copies, fingerprint_groups, fingerprint_of
 from orderlake.llm.suffixes import common_prefixes, suffix_array
 
@@ -97,6 +97,14 @@ def test_repeated_passages(docs, rows, no_docs):
     assert cut_repeats(no_docs).count() == 0
 
 
+def test_shared_strings_are_merged_as_counts(spark):
+    """However many texts share a string, the merge of shards gets one row for it from each shard."""
+    strings = spark.range(10_000).selectExpr("1L AS anchor", "id % 2 AS shard", "IF(id < 9990, 5, id) AS mark")
+    counts = shard_counts(strings).toPandas()
+    assert len(counts) == 12 and counts["n"].sum() == 10_000
+    assert _merge_shards(counts).values.tolist() == [[1, 5]]
+
+
 def test_cut_characters_go_from_texts(spark):
     shared = "ab" * 250
     docs = spark.createDataFrame([(1, "é" + shared), (2, "è" + shared), (3, None)], "doc_id long, text string")
