@@ -19,7 +19,9 @@ anywhere else.  The strings are judged as follows.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -247,6 +249,41 @@ def cut_repeats(
     return cut.select(F.col("row").alias("document"), "cut.kept", "cut.n_spans")
 
 
+def cut_repeated_words(docs: DataFrame, words: int = 51, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Cuts out passages of ``words`` words or more that occur elsewhere too, whatever their length in bytes.
+
+    Gives every row of ``docs`` as ``document`` with ``kept``, the text that stays, and ``changed``.
+
+    Every word becomes a hash of 8 bytes, so that passages of so many words are strings of one length.
+    """
+
+    @F.pandas_udf("binary")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: b"".join(blake2b(word.encode(), digest_size=8).digest() for word in re.findall(r"\S+", text)))
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        def cut(text, ranges):
+            if ranges is None:
+                return text
+            places, parts, end = [match.span() for match in re.finditer(r"\S+", text)], [], 0
+            for span in ranges:
+                low, high = -(-span["low"] // 8), (span["high"] - 1) // 8  # first and last start at a whole word
+                if low <= high:
+                    parts.append(text[end : max(end, places[low][0])])
+                    end = max(end, places[high + words - 1][1])
+            return "".join([*parts, text[end:]])
+
+        return pd.Series([cut(text, ranges) for text, ranges in zip(texts, spans)], dtype=object)
+
+    text = whole_text(f"row.{text_col}")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("document", F.xxhash64(F.col("row").getField(id_col), text))
+    spans = repeated_spans(rows.select("document", hashed(text).alias("bytes")), 8 * words)
+    changed = F.col("spans").isNotNull()
+    kept = F.when(changed, without(text, F.col("spans"))).otherwise(F.col("row").getField(text_col))
+    return rows.join(spans, "document", "left").select(F.col("row").alias("document"), kept.alias("kept"), changed.alias("changed"))
+
+
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it repeats strings of 400 bytes, and a checksum of what is left."""
     size = F.octet_length(whole_text("document.text")).cast("long")

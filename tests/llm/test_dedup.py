@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import drop_equal_texts, equal_texts
+from corpus_pipeline import repeated_passages
 from orderlake.llm.repeats import _merge_shards, cut_repeats, repeated_starts, shard_counts
 from orderlake.llm.simhash import bucket_links, drop_near_copies, fingerprint_groups, fingerprint_of
 from orderlake.llm.suffixes import common_prefixes, suffix_array
@@ -105,6 +106,17 @@ def test_shared_strings_are_merged_as_counts(spark):
     assert _merge_shards(counts).values.tolist() == [[1, 5]]
 
 
+def test_repeated_passages_of_short_words_go(spark):
+    """A passage of 51 words goes from both texts though it is under 400 bytes; one of 50 words stays."""
+    short = [f"{n:x}" for n in range(101)]
+    shared, kept = " ".join(short[:51]), " ".join(short[51:])
+    texts = [f"one {shared} two", f"three\n{shared} four", f"five {kept} six", f"seven {kept} eight", "é nine", None]
+    docs = spark.createDataFrame([(n, text, 0) for n, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in repeated_passages(spark, docs, "").collect()}
+    expected = {0: "one  two", 1: "three\n four", 2: texts[2], 3: texts[3], 4: texts[4], 5: None}
+    assert found == {n: (text, text and len(text)) for n, text in expected.items()}
+
+
 def test_cut_characters_go_from_texts(spark):
     shared = "ab" * 250
     docs = spark.createDataFrame([(1, "é" + shared), (2, "è" + shared), (3, None)], "doc_id long, text string")
