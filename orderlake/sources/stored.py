@@ -1,10 +1,12 @@
 """Stored shop tables: typed Parquet tables below one location.
 
-A table is replaced by writing its rows to a new folder and then naming that
-folder in a new catalogue file, ``_tables-<number>.json``.  Readers follow the
-catalogue with the highest number, so a write that fails midway leaves the
-earlier tables as they were, and several tables switch at once.  Earlier
-folders stay for readers that still use them.
+A catalogue file, ``_tables-<number>.json``, names the folders that make up each
+table; readers follow the one with the highest number.  Every write puts its
+rows into new folders and then publishes the next catalogue, so a write that
+fails midway leaves the earlier tables as they were, and several tables switch
+at once.  A writer whose table somebody else has changed meanwhile is refused
+(:class:`ConcurrentWrite`) and can start again.  Earlier folders stay for
+readers that still use them.
 
 Writes cast every column to the stored schema by name, so a batch whose
 columns arrive in another order is never bound by position.  The five tables
@@ -17,30 +19,38 @@ import json
 import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.schemas import FLAG_COLUMNS, PRIMARY_KEYS, STORED, TABLES
-from orderlake.session import ensure_checkpoint_dir
+
+#: The folders of every table, by the part of the table that they hold.
+Catalogue = dict[str, dict[str, str]]
 
 
 class RefusedBatch(ValueError):
     """A write that would break a key constraint; nothing was written."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer has changed the table since this one read it; the table is as that writer left it."""
+
+
 def _files(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
-def _catalogue(spark: SparkSession, location: str) -> tuple[int, dict[str, str]]:
-    """The newest catalogue's number and its folders by table; 0 and none before the first write."""
-    files, root = _files(spark, location)
-    names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
-    numbers = [int(found[1]) for name in names if (found := re.fullmatch(r"_tables-(\d+)\.json", name))]
+def _names(spark: SparkSession, path: str) -> list[str]:
+    files, where = _files(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
+
+
+def _newest(spark: SparkSession, location: str) -> tuple[int, Catalogue]:
+    """The newest catalogue and its number; 0 and no tables before the first write."""
+    numbers = [int(found[1]) for name in _names(spark, location) if (found := re.fullmatch(r"_tables-(\d+)\.json", name))]
     if not numbers:
         return 0, {}
     files, newest = _files(spark, f"{location}/_tables-{max(numbers):08d}.json")
@@ -51,28 +61,63 @@ def _catalogue(spark: SparkSession, location: str) -> tuple[int, dict[str, str]]
         stream.close()
 
 
-def _publish(spark: SparkSession, location: str, folders: dict[str, str]) -> None:
-    """Switch readers to the given folders; fails if another writer has published in the meantime."""
-    number, current = _catalogue(spark, location)
-    files, new = _files(spark, f"{location}/_tables-{number + 1:08d}.json")
-    stream = files.create(new, False)
-    stream.write(bytearray(json.dumps(current | folders).encode()))
-    stream.close()
+def read_catalogue(spark: SparkSession, location: str) -> Catalogue:
+    """The folders of all tables at ``location`` now; what a writer reads before it starts."""
+    return _newest(spark, location.rstrip("/"))[1]
+
+
+def write_folders(spark: SparkSession, location: str, table: str, rows: DataFrame, part: Column | None = None) -> dict[str, str]:
+    """Write rows into new folders that no reader sees yet: one, or one for each value of ``part``.
+
+    Returns the folders by part, for :func:`publish`.
+    """
+    folder = f"{table}/{uuid.uuid4().hex}"
+    path = f"{location.rstrip('/')}/{folder}"
+    if part is None:
+        rows.write.parquet(path)
+        return {"": folder}
+    rows.withColumn("_part", part_name(part)).write.partitionBy("_part").parquet(path)
+    return {name.removeprefix("_part="): f"{folder}/{name}" for name in _names(spark, path) if name.startswith("_part=")}
+
 
+def part_name(part: Column) -> Column:
+    """``part`` as the name of a folder; values that differ only in other characters share one."""
+    return F.coalesce(F.regexp_replace(part.cast("string"), "[^0-9A-Za-z-]", "_"), F.lit("none"))
 
-def stored_path(spark: SparkSession, location: str, table: str) -> str | None:
-    """The folder that holds the stored ``table`` now; None before its first write."""
-    folder = _catalogue(spark, location.rstrip("/"))[1].get(table)
-    return folder and f"{location.rstrip('/')}/{folder}"
 
+def publish(spark: SparkSession, location: str, seen: Catalogue, changes: dict[str, dict[str, str | None]], whole: bool = False) -> None:
+    """Switch readers to the changed folders of each table, all at once; a part whose folder is None goes.
 
-def _replace(spark: SparkSession, location: str, rows: dict[str, DataFrame], partition_by: str | None = None) -> None:
-    """Write each table to a new folder, then switch readers to all of them."""
+    ``seen`` is the catalogue that the changes are based on.  With ``whole``, the
+    given folders replace all earlier ones of their tables.
+    """
     location = location.rstrip("/")
-    folders = {table: f"{table}/{uuid.uuid4().hex}" for table in rows}
-    for table, df in rows.items():
-        df.write.parquet(f"{location}/{folders[table]}", partitionBy=partition_by)
-    _publish(spark, location, folders)
+    jvm, context = spark._jvm, spark._jvm.org.apache.hadoop.fs.FileContext
+    while True:
+        number, now = _newest(spark, location)
+        if changed := [table for table in changes if now.get(table) != seen.get(table)]:
+            raise ConcurrentWrite(f"{', '.join(changed)} at {location} changed during this write")
+        tables = now | {t: {p: f for p, f in (({} if whole else now.get(t, {})) | new).items() if f} for t, new in changes.items()}
+        # Readers see the file only once it is complete: it gets its name last, and only if no one else has taken it.
+        files, draft = _files(spark, f"{location}/_draft-{uuid.uuid4().hex}.json")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(tables).encode()))
+        stream.close()
+        target = _files(spark, f"{location}/_tables-{number + 1:08d}.json")[1]
+        keep = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration()).rename(files.makeQualified(draft), files.makeQualified(target), keep)
+            return
+        except Exception:
+            files.delete(draft, False)
+            if not files.exists(target):
+                raise
+
+
+def read_folders(spark: SparkSession, location: str, schema: StructType, folders: dict[str, str]) -> DataFrame:
+    """The rows in the given folders of a table."""
+    paths = [f"{location.rstrip('/')}/{folder}" for folder in folders.values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def to_stored(df: DataFrame, table: str) -> DataFrame:
@@ -90,25 +135,12 @@ def to_stored(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_stored(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """The stored ``table`` under its declared schema."""
-    path = stored_path(spark, location, table)
-    if path is None:
+def read_stored(spark: SparkSession, location: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """The stored ``table`` under its declared schema, or another table under the given one."""
+    folders = read_catalogue(spark, location).get(table)
+    if folders is None:
         raise ValueError(f"no table {table} is stored at {location}")
-    return spark.read.schema(STORED[table]).parquet(path)
-
-
-def read_if_stored(spark: SparkSession, path: str, schema, base_path: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been stored there yet."""
-    reader = spark.read.schema(schema)
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    try:
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    return read_folders(spark, location, schema or STORED[table], folders)
 
 
 def rebuild_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> DataFrame:
@@ -118,7 +150,8 @@ def rebuild_tables(spark: SparkSession, tables: dict[str, DataFrame], location:
     rows; an empty given table yields an empty typed table.  If a write fails,
     all five tables stay as they were.
     """
-    _replace(spark, location, {table: to_stored(tables[table], table) for table in TABLES})
+    seen = read_catalogue(spark, location)
+    publish(spark, location, seen, {t: write_folders(spark, location, t, to_stored(tables[t], t)) for t in TABLES}, whole=True)
     return stored_row_counts(spark, location)
 
 
@@ -143,14 +176,12 @@ def append_batch(spark: SparkSession, batch: DataFrame, location: str, table: st
     repeated = typed.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(1).count()
     if repeated:
         raise RefusedBatch(f"batch for {table} repeats {key} values (or has NULL keys)")
-    path = stored_path(spark, location, table)
-    if path is None:
-        _replace(spark, location, {table: typed})
-        return
-    stored = spark.read.schema(STORED[table]).parquet(path)
+    seen = read_catalogue(spark, location)
+    stored = read_folders(spark, location, STORED[table], seen.get(table, {}))
     if typed.select(key).join(stored.select(key), key, "left_semi").limit(1).count():
         raise RefusedBatch(f"batch for {table} holds {key} values that are already stored")
-    typed.write.mode("append").parquet(path)
+    folder = write_folders(spark, location, table, typed)[""]
+    publish(spark, location, seen, {table: {folder: folder}})
 
 
 def merge_by_key(
@@ -164,58 +195,34 @@ def merge_by_key(
     """Upsert ``batch`` into a stored table: new keys are inserted, stored keys replaced.
 
     Copies of a key inside the batch are reduced to one first, so re-sent and
-    re-run batches never add rows.  Read the result with :func:`read_merged`.
+    re-run batches never add rows.
 
     Without ``partition_by`` the whole table is rewritten.  With it (for
-    example the date of ``recorded_at``), the table is stored in partition
-    folders ``_part=<value>``; a merge reads only the key and partition
-    columns of the stored table to find the partitions holding the batch's
-    keys, and rewrites only those partitions and the batch's own (dynamic
-    partition overwrite), so a daily batch costs about one day of data rather
-    than the whole history.  Only when a key moves out of a partition that it
-    alone filled is the whole table rewritten.  With
+    example the date of ``recorded_at``), every value has a folder of its own;
+    a merge reads only the keys of the stored table to find the folders holding
+    the batch's keys, and rewrites only those and the batch's own, so a daily
+    batch costs about one day of data rather than the whole history.  With
     ``key_stays_in_partition`` (every version of a key has the same partition
     value, as when versions are identical copies) only the batch's own
-    partitions are read and rewritten, and the stored keys need no scan.  The
-    rows to write are
-    checkpointed to the shared folder first, so the write never reads the
-    files it replaces.
+    partitions are read and rewritten, and the stored keys need no scan.
     """
-    key = PRIMARY_KEYS[table]
+    key, schema = PRIMARY_KEYS[table], STORED[table]
     incoming = to_stored(batch, table).dropDuplicates([key])
-    path = stored_path(spark, location, table)
+    seen = read_catalogue(spark, location)
+    folders = seen.get(table, {})
     if partition_by is None:
-        current = None if path is None else spark.read.schema(STORED[table]).parquet(path)
-        merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-        _replace(spark, location, {table: merged})
-        return
-
-    schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
-    incoming = incoming.withColumn("_part", partition_by.cast("string"))
-    if path is None:
-        _replace(spark, location, {table: incoming}, "_part")
-        return
-    ensure_checkpoint_dir(spark)
-    if key_stays_in_partition:
-        # Partition values are few (one per day, say): collect them and read only those folders.
-        touched = sorted(r[0] for r in incoming.select("_part").distinct().collect())
-        current = read_if_stored(spark, f"{path}/_part={{{','.join(touched)}}}", schema, base_path=path)
-        merged = incoming if current is None else current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-        rows = merged.checkpoint(eager=True)
-    else:
-        current = spark.read.schema(schema).parquet(path)
-        holding = current.select(key, "_part").join(incoming.select(key), key, "left_semi").select("_part")
-        touched = {r[0] for r in holding.union(incoming.select("_part")).distinct().collect()}
-        kept = current.where(F.col("_part").isin(*touched)).join(incoming.select(key), key, "left_anti")
-        rows = kept.unionByName(incoming).checkpoint(eager=True)
-        if touched - {r[0] for r in rows.select("_part").distinct().collect()}:
-            # A dynamic overwrite cannot remove a partition that is left empty: write the whole table anew.
-            _replace(spark, location, {table: current.join(incoming.select(key), key, "left_anti").unionByName(incoming)}, "_part")
-            return
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(path)
+        touched = set(folders)
+    else:  # one name per partition value, such as a day
+        touched = {r[0] for r in incoming.select(part_name(partition_by)).distinct().collect()}
+        if folders and not key_stays_in_partition:
+            part = F.regexp_extract("_metadata.file_path", "/_part=([^/]*)/", 1)
+            held = read_folders(spark, location, schema, folders).select(key, part.alias("_part")).join(incoming.select(key), key, "left_semi")
+            touched |= {r[0] for r in held.select("_part").distinct().collect()}
+    old = {part: folder for part, folder in folders.items() if part in touched}
+    rows = read_folders(spark, location, schema, old).join(incoming.select(key), key, "left_anti").unionByName(incoming) if old else incoming
+    publish(spark, location, seen, {table: dict.fromkeys(old) | write_folders(spark, location, table, rows, partition_by)})
 
 
 def read_merged(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A table written by :func:`merge_by_key`, partitioned or not, under its stored schema."""
-    schema = StructType([*STORED[table].fields, StructField("_part", StringType())])
-    return spark.read.schema(schema).parquet(stored_path(spark, location, table)).drop("_part")
+    """A table written by :func:`merge_by_key`, under its stored schema."""
+    return read_stored(spark, location, table)

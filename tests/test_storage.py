@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from orderlake.plans.load import export_tables_csv, read_products_csv
 from pyspark.sql.types import StructType
 from orderlake.sources.csv import read_csv, write_csv
-from orderlake.sources.stored import RefusedBatch, append_batch, merge_by_key, read_merged, read_stored, rebuild_tables
+from orderlake.sources import stored as stored_tables
+from orderlake.sources.stored import ConcurrentWrite, RefusedBatch, append_batch, merge_by_key, read_merged, read_stored, rebuild_tables
 from tests.fixtures import small_tables
 
 
@@ -113,3 +114,34 @@ def test_merge_with_keys_fixed_to_a_partition(spark, scratch):
         merge_by_key(spark, pay.where(ids), scratch, "payments", partition_by=part, key_stays_in_partition=True)
     rows = read_merged(spark, scratch, "payments").collect()
     assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("partition", [None, "recorded_at"])
+def test_a_merge_is_refused_when_another_finishes_first(spark, scratch, monkeypatch, partition):
+    pay = small_tables(spark)["payments"].distinct()
+    part = partition and F.to_date(partition)
+    merge_by_key(spark, pay.where("payment_id <= 2"), scratch, "payments", partition_by=part)
+    write = stored_tables.write_folders
+
+    def interrupted(*args):
+        monkeypatch.setattr(stored_tables, "write_folders", write)
+        merge_by_key(spark, pay.where("payment_id in (3, 4)"), scratch, "payments", partition_by=part)
+        return write(*args)
+
+    monkeypatch.setattr(stored_tables, "write_folders", interrupted)
+    with pytest.raises(ConcurrentWrite):
+        merge_by_key(spark, pay.where("payment_id >= 5"), scratch, "payments", partition_by=part)
+    assert sorted(r.payment_id for r in read_merged(spark, scratch, "payments").collect()) == [1, 2, 3, 4]
+    merge_by_key(spark, pay.where("payment_id >= 5"), scratch, "payments", partition_by=part)
+    assert read_merged(spark, scratch, "payments").count() == 6
+
+
+def test_writers_of_other_tables_do_not_disturb_each_other(spark, scratch):
+    tables = small_tables(spark)
+    before = stored_tables.read_catalogue(spark, scratch)
+    merge_by_key(spark, tables["payments"], scratch, "payments")
+    lines = stored_tables.write_folders(spark, scratch, "order_items", stored_tables.to_stored(tables["order_items"], "order_items"))
+    open(f"{scratch}/_draft-left-behind.json", "w").close()  # as after a writer that died while publishing
+    stored_tables.publish(spark, scratch, before, {"order_items": lines})
+    assert read_stored(spark, scratch, "order_items").count() == 7
+    assert read_merged(spark, scratch, "payments").count() == 6
