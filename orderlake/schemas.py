@@ -93,6 +93,13 @@ RAW: dict[str, StructType] = {
         ("transaction_id", StringType()),
         ("recorded_at", TimestampNTZType()),
     ),
+    "product_exports": _struct(
+        ("entry_id", LongType()),
+        ("product_id", LongType()),
+        ("valid_from", TimestampNTZType()),
+        ("price", DoubleType()),
+        ("cost", DoubleType()),
+    ),
 }
 
 # Money columns of each table (stored as decimal(18,2)); discount is a percentage.
@@ -102,6 +109,7 @@ MONEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_headers": ("shipping_cost", "tax_amount", "subtotal", "total_amount"),
     "order_items": ("unit_price", "subtotal"),
     "payments": ("amount",),
+    "product_exports": ("price", "cost"),
 }
 RATE_COLUMNS: dict[str, tuple[str, ...]] = {"order_items": ("discount",)}
 FLAG_COLUMNS: dict[str, tuple[str, ...]] = {"customers": ("is_active",), "products": ("is_active",)}
