@@ -76,7 +76,8 @@ def write_folders(spark: SparkSession, location: str, table: str, rows: DataFram
     if part is None:
         rows.write.parquet(path)
         return {"": folder}
-    rows.withColumn("_part", part_name(part)).write.partitionBy("_part").parquet(path)
+    # Gathers a part's rows in few files, but splits a large part.
+    rows.withColumn("_part", part_name(part)).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(path)
     return {name.removeprefix("_part="): f"{folder}/{name}" for name in _names(spark, path) if name.startswith("_part=")}
 
 

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["customers", "products", "order_headers", "order_items", "payments"]
+TABLES = ["customers", "products", "order_headers", "order_items", "payments", "product_exports"]
 
 
 def duck(data_dir):
@@ -17,6 +17,8 @@ def duck(data_dir):
 
 
 def norm(v):
+    if isinstance(v, (dict, list, tuple)):
+        return tuple(map(norm, v.values() if isinstance(v, dict) else v))
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):

@@ -2,8 +2,8 @@
 
 import pytest
 
-from orderlake.plans import baskets, customers, load, orders, payments, quality, report, sales
-from orderlake.streaming import jobs as streaming
+from orderlake.plans import baskets, catalogue, customers, documents, load, orders, payments, quality, rejects, report, sales
+from orderlake.streaming import jobs as streaming, overdue
 from tests.helpers import assert_same_rows, sql_rows
 
 CASES = [
@@ -69,6 +69,11 @@ CASES = [
     (streaming.run_late_payment_alerts, streaming.LATE_PAYMENT_ALERTS_SQL),
     (streaming.run_hourly_order_intake_stream, streaming.HOURLY_ORDER_INTAKE_STREAM_SQL),
     (streaming.run_line_stream_enrichment, streaming.LINE_STREAM_ENRICHMENT_SQL),
+    (catalogue.run_product_price_history, catalogue.PRODUCT_PRICE_HISTORY_SQL),
+    (catalogue.run_order_line_margin, catalogue.ORDER_LINE_MARGIN_SQL),
+    (documents.run_order_documents, documents.ORDER_DOCUMENTS_SQL),
+    (rejects.run_load_with_rejects, rejects.LOAD_WITH_REJECTS_SQL),
+    (overdue.run_overdue_order_alerts, overdue.OVERDUE_ORDER_ALERTS_SQL),
 ]
 
 
