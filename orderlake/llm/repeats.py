@@ -25,13 +25,15 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import read_documents, stored, whole_text
 from orderlake.llm.suffixes import common_prefixes, suffix_array
 
 LENGTH = 400
+#: Words of a passage that goes even if it has fewer bytes.
+PASSAGE_WORDS = 51
 #: Texts are searched for anchors in segments of so many starts.
 SEGMENT = 1 << 18
 #: Different stretches with one anchor that a shard takes.
@@ -43,11 +45,11 @@ _FACTOR = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 20) - 1)
 
 
-@lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _tables(length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random value for each byte, and the powers of the factor and of its inverse."""
     values = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    powers = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(SEGMENT + 2 * LENGTH + 64, f, np.uint64)]) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64))]
+    powers = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(SEGMENT + 2 * max(length, LENGTH) + 64, f, np.uint64)]) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64))]
     return values, *powers
 
 
@@ -58,7 +60,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The stretches of a segment: first start, number of starts, anchor hash and hash of the whole stretch."""
-    values, powers, inverse = _tables()
+    values, powers, inverse = _tables(length)
     n, inner = len(text), length * 5 // 16
     window = length - inner + 1
     sums = np.zeros(n + 1, np.uint64)
@@ -139,7 +141,7 @@ def _search_shards(length: int):
         for (anchor, stretch, text, shard, shards), repeated in zip(waiting, repeated_starts([w[2] for w in waiting], length)):
             out += [(anchor, stretch, low, high, shard, None) for low, high in _runs(repeated).tolist()]
             if shards > 1:
-                values, powers, inverse = _tables()
+                values, powers, inverse = _tables(length)
                 sums = np.r_[np.uint64(0), np.cumsum(values[np.frombuffer(text, np.uint8)] * powers[: len(text)])]
                 marks = _mixed((sums[length:] - sums[:-length]) * inverse[: len(text) - length + 1]).view(np.int64).tolist()
                 out += [(anchor, stretch, at, at + 1, shard, mark) for at, mark in enumerate(marks)]
@@ -211,20 +213,40 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = M
     return spans.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def _without(texts: pd.Series, spans: pd.Series, length: int) -> pd.DataFrame:
-    """The bytes that stay of each text, and the number of runs cut out."""
-    kept, counts = [], []
-    for text, ranges in zip(texts, spans):
-        parts, end, n = [], 0, 0
-        for span in ranges if ranges is not None else ():
-            low, high = span["low"], span["high"] + length - 1
-            if low > end or not n:
-                parts.append(text[end:low])
-                n += 1
-            end = max(end, high)
-        kept.append(b"".join([*parts, text[end:]]))
-        counts.append(n)
-    return pd.DataFrame({"kept": kept, "n_spans": counts})
+def _cut(text: bytes, ranges) -> tuple[bytes, int]:
+    """``text`` without the given ranges, which are sorted, and the number of runs cut out."""
+    parts, end, n = [], 0, 0
+    for low, high in ranges:
+        if low > end or not n:
+            parts.append(text[end:low])
+            n += 1
+        end = max(end, high)
+    return b"".join([*parts, text[end:]]), n
+
+
+def _byte_ranges(spans, length: int) -> list[tuple[int, int]]:
+    return [] if spans is None else [(span["low"], span["high"] + length - 1) for span in spans]
+
+
+def _word_ranges(text: bytes, spans, words: int) -> list[tuple[int, int]]:
+    """The bytes of the passages that start in ``spans``, ranges of starts in the text's word hashes."""
+    if spans is None:
+        return []
+    text = text.decode("utf-8", "replace")
+    places = [match.span() for match in re.finditer(r"\S+", text)]
+    # First and last start at a whole word.
+    starts = ((-(-span["low"] // 8), (span["high"] - 1) // 8) for span in spans)
+    ranges = [(places[low][0], places[high + words - 1][1]) for low, high in starts if low <= high]
+    if text.isascii():
+        return ranges
+    at = np.r_[0, np.cumsum([len(c.encode()) for c in text])]
+    return [(int(at[low]), int(at[high])) for low, high in ranges]
+
+
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
+    """``docs`` as ``row``, with ``document``, a key of id and text; and the text's bytes."""
+    text = whole_text(f"row.{text_col}").cast("binary")
+    return docs.select(F.struct("*").alias("row")).withColumn("document", F.xxhash64(F.col("row").getField(id_col), text)), text
 
 
 def cut_repeats(
@@ -239,58 +261,60 @@ def cut_repeats(
 
     @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_spans long")
     def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        cut = _without(texts, spans, length)
+        cut = pd.DataFrame([_cut(text, _byte_ranges(one, length)) for text, one in zip(texts, spans)], columns=["kept", "n_spans"])
         return cut.assign(kept=[kept.decode("utf-8", "ignore") for kept in cut["kept"]]) if as_text else cut
 
-    text = whole_text(f"row.{text_col}").cast("binary")
-    rows = docs.select(F.struct("*").alias("row")).withColumn("document", F.xxhash64(F.col("row").getField(id_col), text))
+    rows, text = _rows(docs, id_col, text_col)
     spans = repeated_spans(rows.select("document", text.alias("bytes")), length, max_stretches)
     cut = rows.join(spans, "document", "left").select("row", without(text, F.col("spans")).alias("cut"))
     return cut.select(F.col("row").alias("document"), "cut.kept", "cut.n_spans")
 
 
-def cut_repeated_words(docs: DataFrame, words: int = 51, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Cuts out passages of ``words`` words or more that occur elsewhere too, whatever their length in bytes.
+def cut_passages(docs: DataFrame, length: int = LENGTH, words: int = PASSAGE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Cuts out strings of ``length`` bytes and passages of ``words`` words that occur elsewhere too, both judged on the whole input.
 
-    Gives every row of ``docs`` as ``document`` with ``kept``, the text that stays, and ``changed``.
+    Gives every row of ``docs`` as ``document``, with ``kept`` and ``n_spans`` as
+    :func:`cut_repeats` does for the strings alone, and with ``text``, what
+    stays once the passages are out as well; ``changed`` tells if anything is.
+    Whole characters stay or go in ``text``.
 
-    Every word becomes a hash of 8 bytes, so that passages of so many words are strings of one length.
+    Words are compared by hashes of 8 bytes, so that passages of so many words
+    are strings of one length, and the same search finds them.  The texts meet
+    the results of both searches in one join.
     """
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: b"".join(blake2b(word.encode(), digest_size=8).digest() for word in re.findall(r"\S+", text)))
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        def cut(text, ranges):
-            if ranges is None:
-                return text
-            places, parts, end = [match.span() for match in re.finditer(r"\S+", text)], [], 0
-            for span in ranges:
-                low, high = -(-span["low"] // 8), (span["high"] - 1) // 8  # first and last start at a whole word
-                if low <= high:
-                    parts.append(text[end : max(end, places[low][0])])
-                    end = max(end, places[high + words - 1][1])
-            return "".join([*parts, text[end:]])
-
-        return pd.Series([cut(text, ranges) for text, ranges in zip(texts, spans)], dtype=object)
-
-    text = whole_text(f"row.{text_col}")
-    rows = docs.select(F.struct("*").alias("row")).withColumn("document", F.xxhash64(F.col("row").getField(id_col), text))
-    spans = repeated_spans(rows.select("document", hashed(text).alias("bytes")), 8 * words)
-    changed = F.col("spans").isNotNull()
-    kept = F.when(changed, without(text, F.col("spans"))).otherwise(F.col("row").getField(text_col))
-    return rows.join(spans, "document", "left").select(F.col("row").alias("document"), kept.alias("kept"), changed.alias("changed"))
+    @F.pandas_udf("kept binary, n_spans long, text string, changed boolean")
+    def without(texts: pd.Series, spans: pd.Series, passages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, strings, more in zip(texts, spans, passages):
+            ranges, further = _byte_ranges(strings, length), _word_ranges(text, more, words)
+            left = _cut(text, sorted(ranges + further))[0]
+            rows.append((*_cut(text, ranges), left.decode("utf-8", "ignore"), bool(ranges or further)))
+        return pd.DataFrame(rows, columns=["kept", "n_spans", "text", "changed"])
+
+    rows, text = _rows(docs, id_col, text_col)
+    strings = repeated_spans(rows.select("document", text.alias("bytes")), length)
+    passages = repeated_spans(rows.select("document", hashed(whole_text(f"row.{text_col}")).alias("bytes")), 8 * words).withColumnRenamed("spans", "passages")
+    cut = rows.join(strings.join(passages, "document", "full"), "document", "left").select("row", without(text, F.col("spans"), F.col("passages")).alias("cut"))
+    return cut.select(F.col("row").alias("document"), "cut.*")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it repeats strings of 400 bytes, and a checksum of what is left."""
+    """For every document, how much of it repeats strings of 400 bytes, and a checksum of what is left.
+
+    ``text`` is the document as training would use it: repeated passages of over
+    50 words are out as well.
+    """
     size = F.octet_length(whole_text("document.text")).cast("long")
-    return cut_repeats(read_documents(spark, data_dir)).select(
+    return cut_passages(read_documents(spark, data_dir)).select(
         "document.doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("kept")).alias("n_removed"),
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )

@@ -8,8 +8,7 @@ ids, so the ids form one long sequence in which every document has a place.
 
 from __future__ import annotations
 
-import base64
-import os
+import json
 import zlib
 from functools import lru_cache
 
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import id_and_text, read_documents
+from orderlake.llm.packing import read_definition
+from orderlake.llm.word_cache import BYTE_CHARACTERS
 from orderlake.session import new_work_dir
 
 ORC_OPTIONS = {
@@ -35,30 +36,51 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(maxsize=2)
-def byte_tokenizer(ranks: bytes):
-    """The byte-level BPE tokenizer of a rank file's content; it has no special tokens."""
+def byte_encoder(definition: str):
+    """A function from text to ids, as the tokenizers library gives them for a byte-level BPE tokenizer's JSON definition.
+
+    A faster encoder with the same vocabulary does the work.  The library itself
+    takes over texts that are too much for it, such as a million spaces in a row.
+    """
     import tiktoken
 
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    content = json.loads(definition)
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    byte = {chr(character): bytes([b]) for b, character in BYTE_CHARACTERS.items()}
+    ranks = {b"".join(map(byte.__getitem__, token)): n for token, n in content["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    @lru_cache(maxsize=1)
+    def library():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(definition)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(library().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
-def write_token_files(docs: DataFrame, ranks: bytes, path: str, end_id: int = 0) -> None:
+def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int = 0) -> None:
     """Encode all documents and write their ids to ORC files in the new folder ``path``, by ascending id.
 
-    ``ranks`` is the content of the tokenizer's rank file.  Every document ends
+    ``definition`` is the tokenizer's JSON text.  Every document ends
     with ``end_id``, so an empty or NULL text has one id.  A NULL id comes
     first; rows that repeat an id stay, ordered by text.  ``before`` counts the
     ids of earlier documents in the same ``part``; the parts follow each other.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
         part, before = TaskContext.get().partitionId(), 0
-        encode = byte_tokenizer(shared.value).encode_to_numpy
+        encode = byte_encoder(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -105,8 +127,6 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
 
 def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written to token files and read back: every document's place, length and checksum."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
     path = new_work_dir(spark, "token_files")
-    write_token_files(read_documents(spark, data_dir), ranks, path)
+    write_token_files(read_documents(spark, data_dir), read_definition("byte_bpe_50k.json"), path)
     return with_checksums(read_token_files(spark, path))

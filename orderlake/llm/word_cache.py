@@ -40,6 +40,7 @@ class WordBpe:
     """A lower-casing BPE tokenizer with word ends, from its JSON definition.
 
     White space only separates words here, so any space is a safe place to cut.
+    The library itself encodes texts that may hold special tokens.
     """
 
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,7 +50,6 @@ class WordBpe:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model.tokenize
         self.split = regex.compile(self.PATTERN).findall
         self.words = PartIds(lambda word: packed([t.id for t in self.merges(_printable(word))]), 2 * MAX_PARTS)
@@ -64,6 +64,8 @@ class WordBpe:
         return b"".join(map(self.words.__getitem__, self.split(part)))
 
     def encode(self, text: str) -> bytes:
+        if "<|" in text:
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.parts.__getitem__, text.split(" ")))
 
     def forget(self) -> None:

@@ -1,5 +1,6 @@
 """Equal texts, near copies and repeated passages against brute force."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import drop_equal_texts, equal_texts
 from corpus_pipeline import repeated_passages
-from orderlake.llm.repeats import _merge_shards, cut_repeats, repeated_starts, shard_counts
+from orderlake.llm.repeats import _merge_shards, cut_passages, cut_repeats, repeated_starts, shard_counts
 from orderlake.llm.simhash import bucket_links, drop_near_copies, fingerprint_groups, fingerprint_of
 from orderlake.llm.suffixes import common_prefixes, suffix_array
 
@@ -148,3 +149,24 @@ def test_suffix_array_and_common_prefixes():
             a, b = raw[order[k - 1] :], raw[order[k] :]
             n = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
             assert shared[k] == min(n, 40)
+
+
+def test_strings_and_passages_are_cut_in_one_go(spark):
+    """Strings go by bytes and passages by words; both lengths of a text are those of the whole input."""
+    random.seed(9)
+    word = lambda: "".join(random.choices("abcdeé", k=9))
+    long, short = " ".join(word() for _ in range(60)), " ".join("ab" + chr(97 + n % 26) for n in range(60))
+    texts = {1: f"é one {long} end", 2: f"two {long}", 3: f"three ü {short} tail", 4: f"{short}", 5: "own words only", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.document.doc_id: r for r in cut_passages(docs).collect()}
+    strings = {r.document.doc_id: (r.kept, r.n_spans) for r in cut_repeats(docs).collect()}
+    assert {n: (r.kept, r.n_spans) for n, r in found.items()} == strings
+    assert {n: r.text.split() for n, r in found.items()} == {1: ["é", "one", "end"], 2: ["two"], 3: ["three", "ü", "tail"], 4: [], 5: ["own", "words", "only"], 6: []}
+    assert [n for n, r in sorted(found.items()) if r.changed] == [1, 2, 3, 4]
+    assert strings[3][1] == strings[4][1] == 0
+
+
+def test_long_strings_in_long_texts(spark):
+    text = "".join(random.Random(1).choices("abcdefgh", k=300_000))
+    docs = spark.createDataFrame([(1, text), (2, text[1000:3000] + "x")], "doc_id long, text string")
+    assert {r.document.doc_id: len(r.kept) for r in cut_repeats(docs, length=1000).collect()} == {1: 298_000, 2: 1}

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.packing import closest_fill, pack_sequences, read_definition
 from orderlake.llm.pieces import PieceBpe, decode_pieces, encode_pieces
-from orderlake.llm.token_files import byte_tokenizer, read_token_files, with_checksums, write_token_files
+from orderlake.llm.token_files import byte_encoder, read_token_files, with_checksums, write_token_files
 from orderlake.llm.word_cache import WordBpe
 
 ODD = list("aabbeerst1' \n\t \xa0é½\x1c\x85.▁ΩΣİK中́😀ß　\x00")
@@ -27,13 +27,12 @@ def ids(packed):
 
 
 def test_word_and_byte_tokenizers(rows, tokenizers_dir):
-    texts = [*odd_texts(), *(text or "" for _, text, *_ in rows)]
-    with open(f"{tokenizers_dir}/byte_bpe_50k.tiktoken", "rb") as file:
-        ranks = file.read()
+    special = ["Ends <|endoftext|>here", "<|startoftext|> <|EndOfText|>\n<|endoftext|><|endoftext|", "x" + " " * 2_000_000 + "y"]
+    texts = [*odd_texts(), *special, *(text or "" for _, text, *_ in rows)]
     words = WordBpe(read_definition("word_bpe_49k.json", tokenizers_dir))
-    for name, own in (("word_bpe_49k.json", lambda text: ids(words.encode(text))), ("byte_bpe_50k.json", byte_tokenizer(ranks).encode_ordinary)):
+    encode = byte_encoder(read_definition("byte_bpe_50k.json", tokenizers_dir))
+    for name, own in (("word_bpe_49k.json", lambda text: ids(words.encode(text))), ("byte_bpe_50k.json", lambda text: encode(text).tolist())):
         library = Tokenizer.from_file(f"{tokenizers_dir}/{name}")
-        library.encode_special_tokens = True
         for text, encoding in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
             assert own(text) == encoding.ids, repr(text[:80])
 
@@ -96,18 +95,17 @@ def test_packed_sequences_hold_every_id_once(docs, rows, no_docs, tokenizers_dir
 
 
 def test_token_files(spark, docs, rows, no_docs, tokenizers_dir, scratch):
-    with open(f"{tokenizers_dir}/byte_bpe_50k.tiktoken", "rb") as file:
-        ranks = file.read()
-    write_token_files(docs, ranks, f"{scratch}/tokens")
+    definition = read_definition("byte_bpe_50k.json", tokenizers_dir)
+    write_token_files(docs, definition, f"{scratch}/tokens")
     tokens = read_token_files(spark, f"{scratch}/tokens")
-    encode, start = byte_tokenizer(ranks).encode_ordinary, 0
+    encode, start = byte_encoder(definition), 0
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
     for row, (_, text, *_) in zip(tokens.orderBy("start").collect(), ordered, strict=True):
-        expected = encode(text or "") + [0]
+        expected = [*encode(text or "").tolist(), 0]
         assert (row.start, row.n_tokens, row.ids) == (start, len(expected), expected)
         start += len(expected)
     sums = {r.start: r.ids_crc32 for r in with_checksums(tokens).collect()}
     assert sums == {r.start: zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in tokens.collect()}
     assert tokens.where(F.col("doc_id") == 7).count() == 1
-    write_token_files(no_docs, ranks, f"{scratch}/none")
+    write_token_files(no_docs, definition, f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
