@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import read_documents, stored
+from orderlake.llm.documents import read_documents
 from orderlake.llm.exact_dedup import drop_equal_texts
 from orderlake.llm.packing import pack_sequences, read_definition
 from orderlake.llm.quality import drop_low_quality
-from orderlake.llm.repeats import cut_repeated_words, cut_repeats
+from orderlake.llm.repeats import cut_passages
 from orderlake.llm.simhash import drop_near_copies
 from orderlake.session import new_work_dir
 
@@ -39,12 +39,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A cut may fall inside a character; what is left of it goes as well.
     """
-    cut = cut_repeats(docs, as_text=True).withColumn("text", F.when(F.col("n_spans") > 0, F.col("kept")).otherwise(F.col("document.text")))
-    has_text = F.length(F.trim("text")) > 0
-    cut = cut.where((F.col("n_spans") == 0) | has_text).select([(F.col("text") if c == "text" else F.col("document").getField(c)).alias(c) for c in docs.columns])
-    cut = cut_repeated_words(stored(cut, "repeated_passages")).withColumn("text", F.col("kept"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.where(~F.col("changed") | has_text).select([changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
+    cut = cut_passages(docs).where(~F.col("changed") | (F.length(F.trim("text")) > 0))
+    cut = cut.withColumn("text", F.when(F.col("changed"), F.col("text")).otherwise(F.col("document.text")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select([new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
