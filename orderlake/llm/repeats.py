@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -34,6 +33,8 @@ from orderlake.llm.suffixes import common_prefixes, suffix_array
 LENGTH = 400
 #: Words of a passage that goes even if it has fewer bytes.
 PASSAGE_WORDS = 51
+#: Bytes of the hash that stands for a word when passages are compared.
+WORD_BYTES = 5
 #: Texts are searched for anchors in segments of so many starts.
 SEGMENT = 1 << 18
 #: Different stretches with one anchor that a shard takes.
@@ -235,7 +236,7 @@ def _word_ranges(text: bytes, spans, words: int) -> list[tuple[int, int]]:
     text = text.decode("utf-8", "replace")
     places = [match.span() for match in re.finditer(r"\S+", text)]
     # First and last start at a whole word.
-    starts = ((-(-span["low"] // 8), (span["high"] - 1) // 8) for span in spans)
+    starts = ((-(-span["low"] // WORD_BYTES), (span["high"] - 1) // WORD_BYTES) for span in spans)
     ranges = [(places[low][0], places[high + words - 1][1]) for low, high in starts if low <= high]
     if text.isascii():
         return ranges
@@ -243,6 +244,14 @@ def _word_ranges(text: bytes, spans, words: int) -> list[tuple[int, int]]:
     return [(int(at[low]), int(at[high])) for low, high in ranges]
 
 
+def word_hashes(text: str) -> bytes:
+    """The text's words as hashes of ``WORD_BYTES`` bytes each."""
+    from xxhash import xxh64_intdigest
+
+    words = text.split()
+    return np.fromiter(map(xxh64_intdigest, words), "<u8", len(words)).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+
+
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
     """``docs`` as ``row``, with ``document``, a key of id and text; and the text's bytes."""
     text = whole_text(f"row.{text_col}").cast("binary")
@@ -278,29 +287,39 @@ def cut_passages(docs: DataFrame, length: int = LENGTH, words: int = PASSAGE_WOR
     stays once the passages are out as well; ``changed`` tells if anything is.
     Whole characters stay or go in ``text``.
 
-    Words are compared by hashes of 8 bytes, so that passages of so many words
+    Words are compared by hashes of one length, so that passages of so many words
     are strings of one length, and the same search finds them.  The texts meet
     the results of both searches in one join.
     """
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: b"".join(blake2b(word.encode(), digest_size=8).digest() for word in re.findall(r"\S+", text)))
+        return texts.map(word_hashes)
 
     @F.pandas_udf("kept binary, n_spans long, text string, changed boolean")
     def without(texts: pd.Series, spans: pd.Series, passages: pd.Series) -> pd.DataFrame:
         rows = []
         for text, strings, more in zip(texts, spans, passages):
-            ranges, further = _byte_ranges(strings, length), _word_ranges(text, more, words)
-            left = _cut(text, sorted(ranges + further))[0]
-            rows.append((*_cut(text, ranges), left.decode("utf-8", "ignore"), bool(ranges or further)))
+            ranges = _byte_ranges(strings, length)
+            every = sorted(ranges + _word_ranges(text, more, words)) if text else []
+            kept, n = _cut(text, ranges) if ranges else (None, 0)
+            rows.append((kept, n, _cut(text, every)[0].decode("utf-8", "ignore") if every else None, bool(every)))
         return pd.DataFrame(rows, columns=["kept", "n_spans", "text", "changed"])
 
     rows, text = _rows(docs, id_col, text_col)
     strings = repeated_spans(rows.select("document", text.alias("bytes")), length)
-    passages = repeated_spans(rows.select("document", hashed(whole_text(f"row.{text_col}")).alias("bytes")), 8 * words).withColumnRenamed("spans", "passages")
-    cut = rows.join(strings.join(passages, "document", "full"), "document", "left").select("row", without(text, F.col("spans"), F.col("passages")).alias("cut"))
-    return cut.select(F.col("row").alias("document"), "cut.*")
+    hashes = hashed(whole_text(f"row.{text_col}")).alias("bytes")
+    passages = repeated_spans(rows.select("document", hashes), WORD_BYTES * words).withColumnRenamed("spans", "passages")
+    found = rows.join(strings.join(passages, "document", "full"), "document", "left")
+    # Only texts that lose something pass through Python.
+    cut = found.select("row", without(F.when(F.col("spans").isNotNull() | F.col("passages").isNotNull(), text), F.col("spans"), F.col("passages")).alias("cut"))
+    return cut.select(
+        F.col("row").alias("document"),
+        F.when(F.col("cut.n_spans") > 0, F.col("cut.kept")).otherwise(text).alias("kept"),
+        "cut.n_spans",
+        F.when(F.col("cut.changed"), F.col("cut.text")).otherwise(whole_text(f"row.{text_col}")).alias("text"),
+        "cut.changed",
+    )
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
