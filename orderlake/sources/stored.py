@@ -197,6 +197,9 @@ def merge_by_key(
     Copies of a key inside the batch are reduced to one first, so re-sent and
     re-run batches never add rows.
 
+    The batch is computed once: it is written first, and the rest of the merge
+    reads it back.
+
     Without ``partition_by`` the whole table is rewritten.  With it (for
     example the date of ``recorded_at``), every value has a folder of its own;
     a merge reads only the keys of the stored table to find the folders holding
@@ -204,23 +207,28 @@ def merge_by_key(
     batch costs about one day of data rather than the whole history.  With
     ``key_stays_in_partition`` (every version of a key has the same partition
     value, as when versions are identical copies) only the batch's own
-    partitions are read and rewritten, and the stored keys need no scan.
+    partitions are read and rewritten, and the stored keys need no scan.  A
+    table that also has folders written without ``partition_by``, as by
+    :func:`append_batch`, is rewritten whole, and is in parts from then on.
     """
     key, schema = PRIMARY_KEYS[table], STORED[table]
-    incoming = to_stored(batch, table).dropDuplicates([key])
     seen = read_catalogue(spark, location)
     folders = seen.get(table, {})
-    if partition_by is None:
-        touched = set(folders)
-    else:  # one name per partition value, such as a day
-        touched = {r[0] for r in incoming.select(part_name(partition_by)).distinct().collect()}
-        if folders and not key_stays_in_partition:
-            part = F.regexp_extract("_metadata.file_path", "/_part=([^/]*)/", 1)
-            held = read_folders(spark, location, schema, folders).select(key, part.alias("_part")).join(incoming.select(key), key, "left_semi")
-            touched |= {r[0] for r in held.select("_part").distinct().collect()}
+    new = write_folders(spark, location, table, to_stored(batch, table).dropDuplicates([key]), partition_by)
+    incoming = read_folders(spark, location, schema, new)
+    in_parts = partition_by is not None and all("/_part=" in folder for folder in folders.values())
+    touched = set(new) if in_parts else set(folders)
+    if in_parts and folders and not key_stays_in_partition:
+        part = F.regexp_extract("_metadata.file_path", "/_part=([^/]*)/", 1)  # one name per partition value, such as a day
+        held = read_folders(spark, location, schema, folders).select(key, part.alias("_part")).join(incoming.select(key), key, "left_semi")
+        touched |= {r[0] for r in held.select("_part").distinct().collect()}
     old = {part: folder for part, folder in folders.items() if part in touched}
-    rows = read_folders(spark, location, schema, old).join(incoming.select(key), key, "left_anti").unionByName(incoming) if old else incoming
-    publish(spark, location, seen, {table: dict.fromkeys(old) | write_folders(spark, location, table, rows, partition_by)})
+    if old:  # the batch's rows in parts that are new to the table stay where they are
+        shared = {part: folder for part, folder in new.items() if part in old or not in_parts}
+        kept = read_folders(spark, location, schema, old).join(incoming.select(key), key, "left_anti")
+        rows = kept.unionByName(read_folders(spark, location, schema, shared))
+        new |= write_folders(spark, location, table, rows, partition_by)
+    publish(spark, location, seen, {table: dict.fromkeys(old) | new})
 
 
 def read_merged(spark: SparkSession, location: str, table: str) -> DataFrame:

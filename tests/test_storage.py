@@ -116,6 +116,19 @@ def test_merge_with_keys_fixed_to_a_partition(spark, scratch):
     assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
 
 
+def test_partitioned_merge_into_a_table_that_was_appended_to(spark, scratch):
+    pay = small_tables(spark)["payments"].distinct()
+    part = F.to_date("recorded_at")
+    merge_by_key(spark, pay.where("payment_id <= 2"), scratch, "payments", partition_by=part)
+    append_batch(spark, pay.where("payment_id in (3, 5)"), scratch, "payments")  # payment 5 has the day of payment 2
+    changed = pay.where("payment_id in (3, 4)").withColumn("status", F.lit("Refunded"))
+    for _ in range(2):
+        merge_by_key(spark, changed, scratch, "payments", partition_by=part)
+        rows = {r.payment_id: r.status for r in read_merged(spark, scratch, "payments").collect()}
+        assert read_merged(spark, scratch, "payments").count() == len(rows) == 5
+        assert rows[3] == rows[4] == "Refunded" and rows[5] == "Completed"
+
+
 @pytest.mark.parametrize("partition", [None, "recorded_at"])
 def test_a_merge_is_refused_when_another_finishes_first(spark, scratch, monkeypatch, partition):
     pay = small_tables(spark)["payments"].distinct()
