@@ -114,7 +114,7 @@ def publish(spark: SparkSession, location: str, seen: Catalogue, changes: dict[s
                 raise
 
 
-def read_folders(spark: SparkSession, location: str, schema: StructType, folders: dict[str, str]) -> DataFrame:
+def read_folders(spark: SparkSession, location: str, schema: StructType | str, folders: dict[str, str]) -> DataFrame:
     """The rows in the given folders of a table."""
     paths = [f"{location.rstrip('/')}/{folder}" for folder in folders.values()]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
