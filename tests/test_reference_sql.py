@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlake.plans import baskets, catalogue, customers, documents, load, orders, payments, quality, rejects, report, sales
+from orderlake.plans import baskets, buyers, catalogue, customers, documents, load, orders, payments, quality, rejects, report, sales, similar_names
 from orderlake.streaming import jobs as streaming, overdue
 from tests.helpers import assert_same_rows, sql_rows
 
@@ -73,6 +73,8 @@ CASES = [
     (catalogue.run_order_line_margin, catalogue.ORDER_LINE_MARGIN_SQL),
     (documents.run_order_documents, documents.ORDER_DOCUMENTS_SQL),
     (rejects.run_load_with_rejects, rejects.LOAD_WITH_REJECTS_SQL),
+    (buyers.run_period_buyers, buyers.PERIOD_BUYERS_SQL),
+    (similar_names.run_similar_customer_names, similar_names.SIMILAR_CUSTOMER_NAMES_SQL),
     (overdue.run_overdue_order_alerts, overdue.OVERDUE_ORDER_ALERTS_SQL),
 ]
 
