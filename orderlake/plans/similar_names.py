@@ -80,9 +80,12 @@ def similar_customer_names(customers: DataFrame, least_percent: int = LEAST_PERC
     in_order = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.name") < F.col("b.name")))
     near = F.col("b.size") * least_percent <= F.col("a.size") * 100
     found = smaller.alias("a").join(larger.alias("b"), (F.col("a.key") == F.col("b.key")) & in_order & near)
-    common = F.size(F.array_intersect(letter_pairs("a.name"), letter_pairs("b.name")))
-    found = found.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), common.alias("common"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
-    found = found.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * least_percent).distinct()
+    # Two names often share several keys, and comparing them is the costly part, so each two are reduced to one row first.
+    # (The sizes are aggregated, not grouped by: otherwise the comparison would be moved ahead of the grouping.)
+    found = found.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
+    found = found.groupBy("low", "high").agg(F.max("sizes").alias("sizes"))
+    found = found.withColumn("common", F.size(F.array_intersect(letter_pairs("low.name"), letter_pairs("high.name"))))
+    found = found.where(F.col("common") * (100 + least_percent) >= F.col("sizes") * least_percent)
     return found.select(
         F.col("low.name").alias("name_a"),
         F.col("high.name").alias("name_b"),
