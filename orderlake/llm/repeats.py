@@ -83,7 +83,7 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return first, count, hashes[anchor], whole
 
 
-def _all_stretches(docs: DataFrame, length: int) -> DataFrame:
+def _all_stretches(docs: DataFrame, length: int, words: bool = False) -> DataFrame:
     def find(batches):
         import pyarrow as pa
 
@@ -95,7 +95,8 @@ def _all_stretches(docs: DataFrame, length: int) -> DataFrame:
                 return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["document", "first", "starts", "anchor", "stretch"])
 
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                text = text.as_buffer() or b""
+                text = np.frombuffer(word_hashes(bytes(text).decode("utf-8", "replace")) if words else text, np.uint8)
                 for at in range(0, len(text) - length + 1, SEGMENT):
                     first, count, anchor, whole = stretches(text[at : at + SEGMENT + length - 1], length)
                     found.append((np.full(len(first), document), first + at, count, anchor.view(np.int64), whole.view(np.int64)))
@@ -183,12 +184,20 @@ def shard_counts(strings: DataFrame) -> DataFrame:
     return strings.groupBy("anchor", "shard", "mark").agg(F.count(F.lit(1)).alias("n"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = MAX_STRETCHES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = MAX_STRETCHES, words: bool = False) -> DataFrame:
     """``document`` and ``spans``, its sorted ranges of starts whose next ``length`` bytes occur at another start too.
 
     ``docs`` has ``document``, a key of its rows, and ``bytes``.  Documents without such a start are missing.
+    With ``words``, the hashes of a text's words are searched in place of its
+    bytes.  They are made where they are searched, so that no task needs two
+    Python processes at once.
     """
-    every = stored(_all_stretches(docs, length), "stretches")
+
+    @F.pandas_udf("binary")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: word_hashes(text.decode("utf-8", "replace")))
+
+    every = stored(_all_stretches(docs, length, words), "stretches")
     kinds = every.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("document", "first", "starts")).alias("place"))
     kinds = stored(kinds, "stretches")
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
@@ -196,7 +205,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = M
     shards = F.ceil(F.col("different") / max_stretches)
     wanted = kinds.join(shared, "anchor").select("place.*", "anchor", "stretch", F.pmod("stretch", shards).alias("shard"), shards.alias("shards"))
     wanted = wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "shard", "shards", "stretch", "first", "starts")).alias("wanted"))
-    texts = docs.join(wanted, "document").select("bytes", F.explode("wanted").alias("w")).select(
+    texts = docs.join(wanted, "document").select((hashed("bytes") if words else F.col("bytes")).alias("bytes"), "wanted")
+    texts = texts.select("bytes", F.explode("wanted").alias("w")).select(
         "w.anchor", "w.shard", "w.shards", "w.stretch", F.substring("bytes", F.col("w.first").cast("int") + 1, (F.col("w.starts") + length - 1).cast("int")).alias("text")
     )
     texts = texts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
@@ -292,10 +302,6 @@ def cut_passages(docs: DataFrame, length: int = LENGTH, words: int = PASSAGE_WOR
     the results of both searches in one join.
     """
 
-    @F.pandas_udf("binary")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(word_hashes)
-
     @F.pandas_udf("kept binary, n_spans long, text string, changed boolean")
     def without(texts: pd.Series, spans: pd.Series, passages: pd.Series) -> pd.DataFrame:
         rows = []
@@ -307,9 +313,9 @@ def cut_passages(docs: DataFrame, length: int = LENGTH, words: int = PASSAGE_WOR
         return pd.DataFrame(rows, columns=["kept", "n_spans", "text", "changed"])
 
     rows, text = _rows(docs, id_col, text_col)
-    strings = repeated_spans(rows.select("document", text.alias("bytes")), length)
-    hashes = hashed(whole_text(f"row.{text_col}")).alias("bytes")
-    passages = repeated_spans(rows.select("document", hashes), WORD_BYTES * words).withColumnRenamed("spans", "passages")
+    texts = rows.select("document", text.alias("bytes"))
+    strings = repeated_spans(texts, length)
+    passages = repeated_spans(texts, WORD_BYTES * words, words=True).withColumnRenamed("spans", "passages")
     found = rows.join(strings.join(passages, "document", "full"), "document", "left")
     # Only texts that lose something pass through Python.
     cut = found.select("row", without(F.when(F.col("spans").isNotNull() | F.col("passages").isNotNull(), text), F.col("spans"), F.col("passages")).alias("cut"))

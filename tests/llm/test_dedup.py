@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from orderlake.llm import repeats
 from orderlake.llm.exact_dedup import drop_equal_texts, equal_texts
 from corpus_pipeline import repeated_passages
 from orderlake.llm.repeats import _merge_shards, cut_passages, cut_repeats, repeated_starts, shard_counts
@@ -170,3 +171,14 @@ def test_long_strings_in_long_texts(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=300_000))
     docs = spark.createDataFrame([(1, text), (2, text[1000:3000] + "x")], "doc_id long, text string")
     assert {r.document.doc_id: len(r.kept) for r in cut_repeats(docs, length=1000).collect()} == {1: 298_000, 2: 1}
+
+
+def test_no_task_needs_two_python_processes(spark, monkeypatch):
+    """Each process takes memory beside the executor's heap, so every stage of the search has one Python step at most."""
+    plans, keep = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, job: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, job))
+    docs = spark.createDataFrame([(1, "some words"), (2, "other words")], "doc_id long, text string")
+    cut = cut_passages(docs)
+    plans.append(cut._jdf.queryExecution().executedPlan().toString())
+    steps = [stage.count("MapInArrow") + stage.count("ArrowEvalPython") for plan in plans for stage in plan.split("Exchange")]
+    assert max(steps) == 1
