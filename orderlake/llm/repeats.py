@@ -44,6 +44,9 @@ SHARD_BYTES = 1 << 19
 
 _FACTOR = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 20) - 1)
+#: White space as Python's ``str.split`` has it: single bytes, and the longer characters in UTF-8.
+_SPACES = np.array([chr(byte).isspace() and byte < 128 for byte in range(256)])
+_WIDE_SPACE = re.compile("|".join(chr(c) for c in range(128, 0x3001) if chr(c).isspace()).encode())
 
 
 @lru_cache(maxsize=2)
@@ -96,7 +99,7 @@ def _all_stretches(docs: DataFrame, length: int, words: bool = False) -> DataFra
 
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_buffer() or b""
-                text = np.frombuffer(word_hashes(bytes(text).decode("utf-8", "replace")) if words else text, np.uint8)
+                text = np.frombuffer(word_hashes(bytes(text)) if words else text, np.uint8)
                 for at in range(0, len(text) - length + 1, SEGMENT):
                     first, count, anchor, whole = stretches(text[at : at + SEGMENT + length - 1], length)
                     found.append((np.full(len(first), document), first + at, count, anchor.view(np.int64), whole.view(np.int64)))
@@ -195,7 +198,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_stretches: int = M
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: word_hashes(text.decode("utf-8", "replace")))
+        return texts.map(word_hashes)
 
     every = stored(_all_stretches(docs, length, words), "stretches")
     kinds = every.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("document", "first", "starts")).alias("place"))
@@ -239,29 +242,33 @@ def _byte_ranges(spans, length: int) -> list[tuple[int, int]]:
     return [] if spans is None else [(span["low"], span["high"] + length - 1) for span in spans]
 
 
-def _word_ranges(text: bytes, spans, words: int) -> list[tuple[int, int]]:
-    """The bytes of the passages that start in ``spans``, ranges of starts in the text's word hashes."""
-    if spans is None:
-        return []
-    text = text.decode("utf-8", "replace")
-    places = [match.span() for match in re.finditer(r"\S+", text)]
-    # First and last start at a whole word.
-    starts = ((-(-span["low"] // WORD_BYTES), (span["high"] - 1) // WORD_BYTES) for span in spans)
-    ranges = [(places[low][0], places[high + words - 1][1]) for low, high in starts if low <= high]
-    if text.isascii():
-        return ranges
-    at = np.r_[0, np.cumsum([len(c.encode()) for c in text])]
-    return [(int(at[low]), int(at[high])) for low, high in ranges]
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text start and end, in bytes; they are those of ``str.split``."""
+    space = _SPACES[np.frombuffer(text, np.uint8)]
+    if not text.isascii():
+        for found in _WIDE_SPACE.finditer(text):
+            space[found.start() : found.end()] = True
+    return tuple(_runs(~space).T)
 
 
-def word_hashes(text: str) -> bytes:
+def word_hashes(text: bytes) -> bytes:
     """The text's words as hashes of ``WORD_BYTES`` bytes each."""
     from xxhash import xxh64_intdigest
 
-    words = text.split()
+    words = text.decode("utf-8", "replace").split()
     return np.fromiter(map(xxh64_intdigest, words), "<u8", len(words)).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
 
 
+def _word_ranges(text: bytes, spans, words: int) -> list[tuple[int, int]]:
+    """The bytes of the passages that start in ``spans``, ranges of starts in the text's word hashes."""
+    if spans is None:
+        return []
+    first, end = word_places(text)
+    # First and last start at a whole word.
+    starts = ((-(-span["low"] // WORD_BYTES), (span["high"] - 1) // WORD_BYTES) for span in spans)
+    return [(int(first[low]), int(end[high + words - 1])) for low, high in starts if low <= high]
+
+
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
     """``docs`` as ``row``, with ``document``, a key of id and text; and the text's bytes."""
     text = whole_text(f"row.{text_col}").cast("binary")

@@ -182,3 +182,15 @@ def test_no_task_needs_two_python_processes(spark, monkeypatch):
     plans.append(cut._jdf.queryExecution().executedPlan().toString())
     steps = [stage.count("MapInArrow") + stage.count("ArrowEvalPython") for plan in plans for stage in plan.split("Exchange")]
     assert max(steps) == 1
+
+
+def test_words_are_those_of_python():
+    """Made-up texts with every kind of white space."""
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    for text in ("", "  ", "é", "one two  one\n", "".join(f"w{n % 7}é{space}" for n, space in enumerate(spaces)), "a\u200bb \u3000c"):
+        raw = text.encode()
+        assert [raw[a:b].decode() for a, b in zip(*repeats.word_places(raw))] == text.split()
+        hashes = repeats.word_hashes(raw)
+        hashes = [hashes[at : at + 5] for at in range(0, len(hashes), 5)]
+        assert len(hashes) == len(text.split()) and len(set(hashes)) == len(set(text.split()))
+        assert len(set(zip(hashes, text.split()))) == len(set(hashes))
