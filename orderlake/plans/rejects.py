@@ -50,32 +50,41 @@ def load_with_rejects(spark: SparkSession, tables: dict[str, DataFrame], locatio
     stored tables stay as they were.
     """
     seen, changes, loaded = read_catalogue(spark, location), {}, {}
+    work = new_work_dir(spark, "load_with_rejects")
+
+    def noted(rows: DataFrame, name: str) -> DataFrame:
+        """Rows written once; Spark then knows their size, and sends few of them to the tables instead of shuffling those."""
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
+
     for table in TABLES:
-        key = PRIMARY_KEYS[table]
+        key, rows = PRIMARY_KEYS[table], tables[table]
         parents = [(column, loaded[parent].select(F.col(pk).alias(column))) for _, child, column, _, parent, pk in FOREIGN_KEYS if child == table]
         lacking = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (key, *REQUIRED[table])])
 
-        sound = tables[table].where(~lacking).dropDuplicates([key])
-        for column, keys in parents:
-            sound = sound.join(keys, column, "left_semi")
-        kept = sound
+        # One row of each key: only keys that come again are compared as whole rows.
+        again = noted(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key), f"{table}_again")
+        complete = rows.where(~lacking)
+        chosen = noted(complete.join(again, key, "left_semi").dropDuplicates([key]), f"{table}_chosen")
+        sound = complete.join(again, key, "left_anti").unionByName(chosen)
+
+        # Keys that aren't loaded are found from the columns that decide it.
+        placed, faulty = sound, []
+        for number, (column, keys) in enumerate(parents):
+            missing = noted(sound.select(column).distinct().join(keys, column, "left_anti"), f"{table}_missing{number}")
+            faulty.append(sound.join(missing, column, "left_semi").select(key, F.lit(REASONS[1]).alias("reason")))
+            placed = placed.join(missing, column, "left_anti")
         for column in [c for t, c in UNIQUE if t == table]:
-            kept = kept.join(later_holders(sound, key, column), key, "left_anti")
+            faulty.append(later_holders(placed, key, column).select(key, F.lit(REASONS[2]).alias("reason")))
+        left = rows.where(lacking).join(chosen.select(key), key, "left_anti").withColumn("reason", F.lit(REASONS[0]))
+        kept = sound
+        if faulty:
+            found = noted(reduce(DataFrame.unionByName, faulty).distinct(), f"{table}_faulty")
+            kept = sound.join(found, key, "left_anti")
+            left = left.unionByName(rows.join(found, key).select(*left.columns))
         changes[table] = write_folders(spark, location, table, to_stored(kept, table))
         loaded[table] = read_folders(spark, location, STORED[table], changes[table])
-
-        # Few rows are left, and only they are looked at again for the reason.
-        left = tables[table].distinct().join(loaded[table].select(key), key, "left_anti")
-        complete = left.where(~lacking).select(key).distinct().withColumn("_complete", F.lit(True))
-        left = left.join(complete, key, "left")
-        orphan = F.lit(False)
-        for number, (column, keys) in enumerate(parents):
-            found = f"_found{number}"
-            named = left.select(column).distinct().join(keys, column, "left_semi").withColumn(found, F.lit(True))
-            left, orphan = left.join(named, column, "left"), orphan | F.col(found).isNull()
-        reason = F.when(F.col("_complete").isNull(), REASONS[0]).when(orphan, REASONS[1]).otherwise(REASONS[2])
-        rejected = left.select(*RAW[table].fieldNames(), reason.alias("reason"))
-        changes[rejects_table(table)] = write_folders(spark, location, rejects_table(table), rejected)
+        changes[rejects_table(table)] = write_folders(spark, location, rejects_table(table), left.distinct())
     publish(spark, location, seen, changes, whole=True)
     return rejected_keys(spark, location)
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.plans import rejects
 from orderlake.plans.rejects import load_with_rejects, rejects_schema, rejects_table
 from orderlake.schemas import RAW, TABLES
 from orderlake.sources.stored import read_stored, rebuild_tables
@@ -56,6 +57,19 @@ def test_verdicts_pass_from_parents_to_children(spark, scratch, tables):
         assert read_stored(spark, scratch, table).count() == len(loaded)
 
 
+def test_sound_rows_are_not_shuffled(spark, scratch, tables, monkeypatch):
+    """Few keys come again or are rejected; they go to the tables, which stay where they are."""
+    plans, write = {}, rejects.write_folders
+
+    def watched(spark, location, table, rows):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(spark, location, table, rows)
+
+    monkeypatch.setattr(rejects, "write_folders", watched)
+    load_with_rejects(spark, tables, scratch)
+    assert not [table for table in TABLES if "Exchange hashpartitioning" in plans[table]]
+
+
 def test_a_failed_load_changes_nothing(spark, scratch, tables):
     rebuild_tables(spark, tables, scratch)
     broken = tables["payments"].withColumn("amount", F.raise_error(F.lit("broken row")).cast("double"))
