@@ -18,6 +18,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +45,18 @@ def _files(spark: SparkSession, path: str):
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def _names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names below ``path`` that match ``pattern`` as a whole; they come as one string, as a call for each would take long."""
     files, where = _files(spark, path)
-    return [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
+    if not files.exists(where):
+        return []
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(where))
+    return re.findall(rf"/({pattern})(?=,|}}$)", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found))
 
 
 def _newest(spark: SparkSession, location: str) -> tuple[int, Catalogue]:
     """The newest catalogue and its number; 0 and no tables before the first write."""
-    numbers = [int(found[1]) for name in _names(spark, location) if (found := re.fullmatch(r"_tables-(\d+)\.json", name))]
+    numbers = [int(re.sub(r"\D", "", name)) for name in _names(spark, location, r"_tables-\d+\.json")]
     if not numbers:
         return 0, {}
     files, newest = _files(spark, f"{location}/_tables-{max(numbers):08d}.json")
@@ -77,7 +83,7 @@ def write_folders(spark: SparkSession, location: str, table: str, rows: DataFram
         rows.write.parquet(path)
         return {"": folder}
     rows.withColumn("_part", part_name(part)).write.partitionBy("_part").parquet(path)
-    return {name.removeprefix("_part="): f"{folder}/{name}" for name in _names(spark, path) if name.startswith("_part=")}
+    return {name.removeprefix("_part="): f"{folder}/{name}" for name in _names(spark, path, "_part=[0-9A-Za-z_-]+")}
 
 
 def part_name(part: Column) -> Column:
@@ -85,8 +91,8 @@ def part_name(part: Column) -> Column:
     return F.coalesce(F.regexp_replace(part.cast("string"), "[^0-9A-Za-z-]", "_"), F.lit("none"))
 
 
-def publish(spark: SparkSession, location: str, seen: Catalogue, changes: dict[str, dict[str, str | None]], whole: bool = False) -> None:
-    """Switch readers to the changed folders of each table, all at once; a part whose folder is None goes.
+def publish(spark: SparkSession, location: str, seen: Catalogue, changes: dict[str, dict[str, str | None]], whole: bool = False) -> Catalogue:
+    """Switch readers to the changed folders of each table, all at once; a part whose folder is None goes.  Returns the new catalogue.
 
     ``seen`` is the catalogue that the changes are based on.  With ``whole``, the
     given folders replace all earlier ones of their tables.
@@ -107,7 +113,7 @@ def publish(spark: SparkSession, location: str, seen: Catalogue, changes: dict[s
         keep = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
         try:
             context.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration()).rename(files.makeQualified(draft), files.makeQualified(target), keep)
-            return
+            return tables
         except Exception:
             files.delete(draft, False)
             if not files.exists(target):
@@ -211,10 +217,48 @@ def merge_by_key(
     table that also has folders written without ``partition_by``, as by
     :func:`append_batch`, is rewritten whole, and is in parts from then on.
     """
-    key, schema = PRIMARY_KEYS[table], STORED[table]
     seen = read_catalogue(spark, location)
+    _merge_written(spark, location, table, seen, _write_batch(spark, batch, location, table, partition_by), partition_by, key_stays_in_partition)
+
+
+def merge_batches_by_key(
+    spark: SparkSession,
+    batches: Iterable[DataFrame],
+    location: str,
+    table: str,
+    partition_by: Column | None = None,
+    key_stays_in_partition: bool = False,
+    ahead: int = 8,
+) -> None:
+    """Upsert several batches one after another, each as :func:`merge_by_key` does.
+
+    Readers see the table after every batch, in the given order.  Up to ``ahead``
+    batches are written to their new folders at the same time, before their turn
+    comes: a small batch alone would leave most of a cluster idle.  If another
+    writer changes the table meanwhile, the batches merged so far stay, and the
+    call can be repeated.
+    """
+    seen = read_catalogue(spark, location)
+    with ThreadPoolExecutor(ahead) as pool:
+        written = [pool.submit(_write_batch, spark, batch, location, table, partition_by) for batch in batches]
+        try:
+            for new in written:
+                seen = _merge_written(spark, location, table, seen, new.result(), partition_by, key_stays_in_partition)
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+
+
+def _write_batch(spark: SparkSession, batch: DataFrame, location: str, table: str, partition_by: Column | None) -> dict[str, str]:
+    """One row of each of the batch's keys, in new folders."""
+    return write_folders(spark, location, table, to_stored(batch, table).dropDuplicates([PRIMARY_KEYS[table]]), partition_by)
+
+
+def _merge_written(
+    spark: SparkSession, location: str, table: str, seen: Catalogue, new: dict[str, str], partition_by: Column | None, key_stays_in_partition: bool
+) -> Catalogue:
+    """Merge a batch that stands in the folders ``new`` into the table as ``seen``, and return the new catalogue."""
+    key, schema = PRIMARY_KEYS[table], STORED[table]
     folders = seen.get(table, {})
-    new = write_folders(spark, location, table, to_stored(batch, table).dropDuplicates([key]), partition_by)
     incoming = read_folders(spark, location, schema, new)
     in_parts = partition_by is not None and all("/_part=" in folder for folder in folders.values())
     touched = set(new) if in_parts else set(folders)
@@ -228,7 +272,7 @@ def merge_by_key(
         kept = read_folders(spark, location, schema, old).join(incoming.select(key), key, "left_anti")
         rows = kept.unionByName(read_folders(spark, location, schema, shared))
         new |= write_folders(spark, location, table, rows, partition_by)
-    publish(spark, location, seen, {table: dict.fromkeys(old) | new})
+    return publish(spark, location, seen, {table: dict.fromkeys(old) | new})
 
 
 def read_merged(spark: SparkSession, location: str, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV round trips, stored-table writes, appends and merges."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from orderlake.plans.load import export_tables_csv, read_products_csv
 from pyspark.sql.types import StructType
 from orderlake.sources.csv import read_csv, write_csv
 from orderlake.sources import stored as stored_tables
-from orderlake.sources.stored import ConcurrentWrite, RefusedBatch, append_batch, merge_by_key, read_merged, read_stored, rebuild_tables
+from orderlake.sources.stored import ConcurrentWrite, RefusedBatch, append_batch, merge_batches_by_key, merge_by_key, read_merged, read_stored, rebuild_tables
 from tests.fixtures import small_tables
 
 
@@ -116,6 +117,26 @@ def test_merge_with_keys_fixed_to_a_partition(spark, scratch):
     assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("fixed", [True, False])
+def test_batches_are_written_side_by_side_and_merged_in_order(spark, scratch, monkeypatch, fixed):
+    pay = small_tables(spark)["payments"]
+    write, both, first = stored_tables._write_batch, threading.Barrier(2), iter([True, True])
+
+    def together(*args):
+        if next(first, False):
+            both.wait(60)  # fails unless a second batch is being written too
+        return write(*args)
+
+    monkeypatch.setattr(stored_tables, "_write_batch", together)
+    versions = [pay.where("payment_id <= 2").withColumn("status", F.lit(status)) for status in ("Pending", "Refunded", "Completed")]
+    batches = [versions[0], pay.where("payment_id > 2"), *versions[1:]]
+    merge_batches_by_key(spark, batches, scratch, "payments", F.to_date("recorded_at"), key_stays_in_partition=fixed, ahead=2)
+    rows = read_merged(spark, scratch, "payments").collect()
+    assert sorted(r.payment_id for r in rows) == [1, 2, 3, 4, 5, 6]
+    assert {r.status for r in rows if r.payment_id <= 2} == {"Completed"}
+    assert len(stored_tables._names(spark, scratch, r"_tables-\d+\.json")) == 4  # one after each batch
+
+
 def test_partitioned_merge_into_a_table_that_was_appended_to(spark, scratch):
     pay = small_tables(spark)["payments"].distinct()
     part = F.to_date("recorded_at")
