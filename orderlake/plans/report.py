@@ -4,7 +4,8 @@ The report lists one row per order line with the buyer, the product and the
 order's completed-payment total, newest orders first.  Payments are reduced to
 one row per order before the join, so an order's lines are not multiplied by
 its payments.  The two joins on ``order_id`` sit next to each other and share
-one hash partitioning; the customer and product joins follow, and Spark
+one hash partitioning; the product and customer joins follow, the widest
+columns (names and emails) last, so that they aren't shuffled again, and Spark
 broadcasts a side only when its measured size is under the session's broadcast
 threshold, with adaptive execution splitting partitions of hot keys (the guest
 account, the best-selling product) otherwise.
@@ -60,8 +61,8 @@ def report_lines(tables: dict[str, DataFrame]) -> DataFrame:
     joined = (
         lines.join(orders, "order_id")
         .join(paid, "order_id", "left")
-        .join(customers, "customer_id")
         .join(products, "product_id")
+        .join(customers, "customer_id")
     )
     return joined.select(
         "item_id",

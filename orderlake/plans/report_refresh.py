@@ -1,13 +1,16 @@
 """The order-line report kept as a stored table and brought up to date from changed rows.
 
-The report is stored in one part for each month of ``order_date``.  After a
-batch of changes, only the report rows that it can touch are computed again:
-the changed lines, all lines of orders whose payments changed, and all lines of
-changed products.  Only the months that hold such rows are written anew.
+Every folder of the stored report holds rows of one month of ``order_date``.
+After a batch of changes, only the report rows that it can touch are computed
+again: the changed lines, all lines of orders whose payments changed, and all
+lines of changed products.  They get folders of their own.  Only the months
+that held such rows before are written anew, in one pass that sets those rows aside.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from orderlake.session import ensure_checkpoint_dir
 from orderlake.sources.stored import publish, read_catalogue, read_folders, write_folders
 
 TABLE = "order_report"
+#: A month with so many folders is written anew as one.
+MAX_FOLDERS = 10
+LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "unit_price"]
 STORED_REPORT = (
     "item_id bigint, customer_name string, email string, order_id bigint, order_date timestamp_ntz, product_name string, "
     "quantity bigint, price decimal(18,2), total_amount_paid decimal(28,2), last_batch int"
@@ -23,9 +29,13 @@ STORED_REPORT = (
 
 
 def _write(spark: SparkSession, location: str, rows: DataFrame) -> dict[str, str]:
-    """Write report rows by month; adaptive execution evens out the files' sizes, so a busy month is split."""
-    rows = rows.withColumn("_month", F.date_format("order_date", "yyyy-MM")).hint("rebalance", "_month")
-    return write_folders(spark, location, TABLE, rows, F.col("_month"))
+    """Write report rows into a new folder for each month; no shuffle, so every task adds a file to the months that it has."""
+    folders = write_folders(spark, location, TABLE, rows, F.date_format("order_date", "yyyy-MM"))
+    return {folder: folder for folder in folders.values()}
+
+
+def _month(folder: str) -> str:
+    return folder.partition("/_part=")[2]
 
 
 def read_report(spark: SparkSession, location: str) -> DataFrame:
@@ -65,7 +75,7 @@ def refresh_report(spark: SparkSession, tables: dict[str, DataFrame], location:
     seen = read_catalogue(spark, location)
     folders = seen.get(TABLE, {})
 
-    lines = _touched_lines(tables["order_items"], changed).checkpoint()
+    lines = _touched_lines(tables["order_items"].select(*LINE_COLUMNS), changed).checkpoint()
     touched = lines.select("item_id")
     if "order_items" in changed:  # deleted lines are in no table any more
         touched = touched.union(changed["order_items"].select("item_id"))
@@ -74,7 +84,15 @@ def refresh_report(spark: SparkSession, tables: dict[str, DataFrame], location:
     month = F.regexp_extract("_metadata.file_path", "/_part=([^/]*)/", 1)
     held = read_folders(spark, location, STORED_REPORT, folders).select("item_id", month.alias("month")) if folders else None
     months = {r[0] for r in held.join(touched, "item_id", "left_semi").select("month").distinct().collect()} if folders else set()
-    before = read_folders(spark, location, STORED_REPORT, {m: folders[m] for m in months}).join(touched, "item_id", "left_semi")
+    months |= {m for m, n in Counter(map(_month, folders)).items() if n >= MAX_FOLDERS}
+    old = [folder for folder in folders if _month(folder) in months]
+    kept = {}
+    if old:
+        rows = read_folders(spark, location, STORED_REPORT, {f: f for f in old}).join(touched.withColumn("_touched", F.lit(True)), "item_id", "left")
+        part = F.when(F.col("_touched"), F.lit("touched")).otherwise(F.date_format("order_date", "yyyy-MM"))
+        kept = write_folders(spark, location, TABLE, rows, part)
+    aside = kept.pop("touched", None)
+    before = read_folders(spark, location, STORED_REPORT, {"": aside} if aside else {})
 
     # The other tables are cut down to what these lines need before anything is shuffled for the report's joins.
     orders = lines.select("order_id").distinct()
@@ -91,9 +109,4 @@ def refresh_report(spark: SparkSession, tables: dict[str, DataFrame], location:
     joined = now.join(before.distinct().alias("before"), [F.col("now.item_id") == F.col("before.item_id"), *same], "left")
     fresh = joined.select("now.*", F.coalesce("before.last_batch", F.lit(batch)).alias("last_batch"))
     new = _write(spark, location, fresh)
-
-    old = {m: folder for m, folder in folders.items() if m in months or m in new}
-    if old:
-        kept = read_folders(spark, location, STORED_REPORT, old).join(touched, "item_id", "left_anti")
-        new |= _write(spark, location, kept.unionByName(read_folders(spark, location, STORED_REPORT, {m: f for m, f in new.items() if m in old})))
-    publish(spark, location, seen, {TABLE: dict.fromkeys(old) | new})
+    publish(spark, location, seen, {TABLE: dict.fromkeys(old) | {folder: folder for folder in kept.values()} | new})

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.plans import report_refresh
 from orderlake.plans.report import report_lines
 from orderlake.plans.report_refresh import read_report, refresh_report, store_report
+from orderlake.sources.stored import read_catalogue
 from tests.fixtures import small_tables
 from tests.helpers import assert_same_rows
 
@@ -45,3 +47,23 @@ def test_refresh_of_an_empty_report_and_of_unknown_tables(spark, scratch):
     assert_same_rows(read_report(spark, scratch).drop("last_batch").collect(), report_lines(tables).collect())
     with pytest.raises(ValueError):
         refresh_report(spark, tables, scratch, {"customers": tables["customers"]}, 2)
+
+
+def test_new_lines_leave_the_stored_rows_where_they_are(spark, scratch, monkeypatch):
+    tables = small_tables(spark)
+    lines = tables["order_items"]
+
+    def add(item_id):
+        before = set(read_catalogue(spark, scratch)[report_refresh.TABLE])
+        tables["order_items"] = lines.where(f"item_id <= {item_id}")
+        refresh_report(spark, tables, scratch, {"order_items": lines.where(f"item_id = {item_id}")}, item_id)
+        assert_same_rows(read_report(spark, scratch).drop("last_batch").collect(), report_lines(tables).collect())
+        return before, set(read_catalogue(spark, scratch)[report_refresh.TABLE])
+
+    store_report(spark, tables | {"order_items": lines.where("item_id <= 2")}, scratch)
+    before, after = add(3)
+    assert before < after
+    monkeypatch.setattr(report_refresh, "MAX_FOLDERS", 1)  # every month counts as full
+    before, after = add(4)
+    assert not before & after
+    assert _batches(read_report(spark, scratch)) == {1: 0, 2: 0, 3: 3, 4: 4}
