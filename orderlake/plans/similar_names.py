similar_customer_names: names that are far apart are dropped while candidates are joined

Symptom: similar_customer_names spilled to disk and shuffled far more than its input, growing with the square of the names that share rare letter pairs.
Evidence: On ten times the sf0.1 tables, 40 million joined rows became 34.6 million candidates that were held for grouping, shuffled and compared, for 378,415 results; that task group spilled all of the query's 528 MB.
Fix: Each name carries a 64-bit mark of its letter pairs. The join compares the marks and keeps only names whose pairs can overlap enough; no similar name is lost, and the rest are grouped and compared exactly as before.
Effect: at 1 GB of input CPU 2547 -> 507 s, shuffle 5.49 -> 0.84 GB, spill 2.89 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 127 -> 10 s, peak JVM execution memory of a task 1302 -> 357 MB; at 6 GB of input CPU 4517 -> 696 s, shuffle 10.44 -> 1.66 GB, spill 5.68 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 265 -> 13 s, peak JVM execution memory of a task 2944 -> 629 MB; with hot keys, at 1 GB of input CPU 1860 -> 444 s, shuffle 4.36 -> 0.67 GB, spill 2.24 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 95 -> 9 s, peak JVM execution memory of a task 1294 -> 315 MB.

@@ -4,7 +4,9 @@ Comparing every name with every other is out of the question, and single letter
 pairs are too common to join on.  Names that are similar enough share many
 pairs, so they also share several of their rarest ones: those combinations are
 the join keys (prefix filtering with more than one shared element).  They miss
-no similar name, and each candidate is then compared exactly.
+no similar name.  Most names that meet this way are far apart all the same; a
+short mark of each name's pairs tells that at once, so that only the others are
+kept as candidates and compared exactly.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ def letter_pairs(name: str) -> Column:
     return F.when(F.length(c) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
 
 
+def pair_marks(pair: str) -> Column:
+    """An aggregate over a name's letter pairs: a number of 64 bits in which each pair sets one, chosen by its hash."""
+    return F.bit_or(F.expr(f"shiftleft(1L, pmod(hash({pair}), 64))"))
+
+
 def _shared(size: Column) -> Column:
     """How many rare pairs make a key when the larger name has ``size`` pairs: few in long names, which have too many picks."""
     return F.when(size == 1, 1).when(size <= 3, 2).when(size <= 24, 3).when(size <= 60, 2).otherwise(1)
@@ -46,9 +53,9 @@ def _keys(names: DataFrame, least_common: Column, shared: Column) -> DataFrame:
     of these lie within the first size - least_common + shared pairs.
     """
     prefix = F.slice("pairs", F.lit(1), F.col("size") - least_common + shared)
-    rows = names.select("name", "size", "accounts", shared.alias("shared"), prefix.alias("p"))
+    rows = names.select("name", "size", "accounts", "marks", shared.alias("shared"), prefix.alias("p"))
     picks = F.when(F.col("shared") == 1, F.expr(PICKS[1])).when(F.col("shared") == 2, F.expr(PICKS[2])).otherwise(F.expr(PICKS[3]))
-    return rows.select("name", "size", "accounts", F.explode(picks).alias("key"))
+    return rows.select("name", "size", "accounts", "marks", F.explode(picks).alias("key"))
 
 
 def _percent_of(percent: int, whole: int, size: Column) -> Column:
@@ -56,20 +63,18 @@ def _percent_of(percent: int, whole: int, size: Column) -> Column:
     return F.floor((size * percent + (whole - 1)) / whole).cast("int")
 
 
-def similar_customer_names(customers: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """Every two different names with at least the given similarity, with the number of accounts that carry each.
-
-    Names are compared trimmed and in lower case; names of one character have no
-    letter pairs and resemble none.
-    """
-    names = customers.select(name_key().alias("name"), "customer_id").where(F.col("name").isNotNull())
-    names = names.groupBy("name").agg(F.count_distinct("customer_id").alias("accounts"))
+def _with_pairs(names: DataFrame) -> DataFrame:
+    """``names`` with their letter pairs, rarest first, the number of these and their marks; names without a pair are dropped."""
     pairs = names.select("name", "accounts", F.explode(letter_pairs("name")).alias("pair"))
     rarity = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     ranked = F.transform(F.array_sort(F.collect_list(F.struct("n", "pair"))), lambda x: x["pair"])
-    names = pairs.join(rarity, "pair").groupBy("name", "accounts").agg(ranked.alias("pairs")).withColumn("size", F.size("pairs"))
+    names = pairs.join(rarity, "pair").groupBy("name", "accounts").agg(ranked.alias("pairs"), pair_marks("pair").alias("marks"))
+    return names.withColumn("size", F.size("pairs"))
+
 
-    size = F.col("size")
+def candidates(names: DataFrame, least_percent: int) -> DataFrame:
+    """Every two names, ``low`` and ``high``, that may be similar enough, once, and the number of letter pairs of both together."""
+    names, size = _with_pairs(names), F.col("size")
     # The smaller of two names shares 2t/(1+t) of its pairs or more, the larger t of its own.  The larger one decides how
     # many make a key, so a name has keys for every size that its larger partner can have.
     sizes = F.array_distinct(F.array(_shared(size), _shared(F.floor(size * 100 / least_percent))))
@@ -79,11 +84,26 @@ def similar_customer_names(customers: DataFrame, least_percent: int = LEAST_PERC
     a, b = F.struct("a.name", "a.accounts"), F.struct("b.name", "b.accounts")
     in_order = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.name") < F.col("b.name")))
     near = F.col("b.size") * least_percent <= F.col("a.size") * 100
-    found = smaller.alias("a").join(larger.alias("b"), (F.col("a.key") == F.col("b.key")) & in_order & near)
+    # A bit that only one name has set comes from a pair that only this name has, so there are at least as many such pairs
+    # as such bits; similar names have (1-t)/(1+t) of all their pairs at most in one of them alone.
+    apart = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks")))
+    alike = apart * (100 + least_percent) <= (F.col("a.size") + F.col("b.size")) * (100 - least_percent)
+    found = smaller.alias("a").join(larger.alias("b"), (F.col("a.key") == F.col("b.key")) & in_order & near & alike)
     # Two names often share several keys, and comparing them is the costly part, so each two are reduced to one row first.
     # (The sizes are aggregated, not grouped by: otherwise the comparison would be moved ahead of the grouping.)
     found = found.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), (F.col("a.size") + F.col("b.size")).alias("sizes"))
-    found = found.groupBy("low", "high").agg(F.max("sizes").alias("sizes"))
+    return found.groupBy("low", "high").agg(F.max("sizes").alias("sizes"))
+
+
+def similar_customer_names(customers: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """Every two different names with at least the given similarity, with the number of accounts that carry each.
+
+    Names are compared trimmed and in lower case; names of one character have no
+    letter pairs and resemble none.
+    """
+    names = customers.select(name_key().alias("name"), "customer_id").where(F.col("name").isNotNull())
+    names = names.groupBy("name").agg(F.count_distinct("customer_id").alias("accounts"))
+    found = candidates(names, least_percent)
     found = found.withColumn("common", F.size(F.array_intersect(letter_pairs("low.name"), letter_pairs("high.name"))))
     found = found.where(F.col("common") * (100 + least_percent) >= F.col("sizes") * least_percent)
     return found.select(

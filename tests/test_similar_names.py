@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from orderlake.plans.similar_names import similar_customer_names
+from orderlake.plans.similar_names import candidates, similar_customer_names
 
 
 def _pairs(name):
@@ -45,3 +45,20 @@ def test_finds_what_comparing_all_names_finds(spark, percent):
     expected = _brute_force(rows, percent)
     assert len(expected) > 25
     assert {(r.name_a, r.name_b, round(r.similarity, 9), r.accounts_a, r.accounts_b) for r in got} == expected
+
+
+def test_names_that_share_only_rare_pairs_are_no_candidates(spark):
+    # Made-up names: the first two share "zqxj", which no other has; the others make the rest of them common.
+    names = ["zqxj abcdefg", "zqxj hiklmno", "abcdefg hiklmno", "hiklmno abcdefg", "abcdefg and hiklmno"]
+    found = candidates(spark.createDataFrame([(name, 1) for name in names], "name string, accounts long"), 65).collect()
+    found = {(r.low.name, r.high.name) for r in found}
+    assert ("abcdefg hiklmno", "hiklmno abcdefg") in found
+    assert ("zqxj abcdefg", "zqxj hiklmno") not in found
+
+
+def test_repeated_and_missing_names(spark):
+    rows = [(1, "Ann", "Smith"), (1, "Ann", "Smith"), (2, "ANN ", "Smith"), (3, None, "Smith"), (4, "Anna", None), (5, "Ann", "Smyth"), (6, " ann", "smith ")]
+    got = similar_customer_names(spark.createDataFrame(rows, "customer_id long, first_name string, last_name string"), 50).collect()
+    assert {(r.name_a, r.name_b, r.accounts_a, r.accounts_b) for r in got} == {
+        ("ann  smith", "ann smith", 1, 2), ("ann  smith", "ann smyth", 1, 1), ("ann smith", "ann smyth", 2, 1)
+    }
