@@ -94,9 +94,13 @@ def refresh_report(spark: SparkSession, tables: dict[str, DataFrame], location:
     aside = kept.pop("touched", None)
     before = read_folders(spark, location, STORED_REPORT, {"": aside} if aside else {})
 
+    if lines.isEmpty():  # all touched rows are gone, and there is nothing to compute
+        publish(spark, location, seen, {TABLE: dict.fromkeys(old) | {folder: folder for folder in kept.values()}})
+        return
+
     # The other tables are cut down to what these lines need before anything is shuffled for the report's joins.
     orders = lines.select("order_id").distinct()
-    headers = tables["order_headers"].join(orders, "order_id", "left_semi")
+    headers = tables["order_headers"].select("order_id", "customer_id", "order_date").join(orders, "order_id", "left_semi").checkpoint()
     needed = tables | {
         "order_items": lines,
         "order_headers": headers,

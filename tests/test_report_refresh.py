@@ -67,3 +67,36 @@ def test_new_lines_leave_the_stored_rows_where_they_are(spark, scratch, monkeypa
     before, after = add(4)
     assert not before & after
     assert _batches(read_report(spark, scratch)) == {1: 0, 2: 0, 3: 3, 4: 4}
+
+
+def test_a_refresh_reads_the_orders_once(spark, scratch):
+    tables = small_tables(spark)
+    store_report(spark, tables, scratch)
+    orders, read = tables["order_headers"], spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    tables["order_headers"] = spark.createDataFrame(orders.rdd.map(counted), orders.schema)
+    refresh_report(spark, tables, scratch, {"payments": tables["payments"]}, 1)
+    assert read.value == orders.count()
+
+    # Lines that are only deleted need no orders at all.
+    lines = tables["order_items"]
+    tables["order_items"] = lines.where("item_id != 1")
+    refresh_report(spark, tables, scratch, {"order_items": lines.where("item_id = 1")}, 2)
+    assert read.value == orders.count()
+    assert 1 not in _batches(read_report(spark, scratch))
+
+
+def test_lines_without_an_order_and_repeated_lines(spark, scratch):
+    tables = small_tables(spark)
+    lines = tables["order_items"]
+    store_report(spark, tables, scratch)
+    lost = lines.where("item_id = 1").withColumn("order_id", F.lit(None).cast("bigint"))
+    tables["order_items"] = lines.where("item_id != 1").union(lost).union(lines.where("item_id = 2"))
+    refresh_report(spark, tables, scratch, {"order_items": lines.where("item_id <= 2")}, 1)
+    assert_same_rows(read_report(spark, scratch).drop("last_batch").collect(), report_lines(tables).collect())
+    refresh_report(spark, tables, scratch, {"order_items": lines.limit(0)}, 2)  # nothing changed
+    assert_same_rows(read_report(spark, scratch).drop("last_batch").collect(), report_lines(tables).collect())
