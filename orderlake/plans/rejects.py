@@ -69,19 +69,25 @@ def load_with_rejects(spark: SparkSession, tables: dict[str, DataFrame], locatio
         sound = complete.join(again, key, "left_anti").unionByName(chosen)
 
         # Keys that aren't loaded are found from the columns that decide it.
-        placed, faulty = sound, []
-        for number, (column, keys) in enumerate(parents):
-            missing = noted(sound.select(column).distinct().join(keys, column, "left_anti"), f"{table}_missing{number}")
-            faulty.append(sound.join(missing, column, "left_semi").select(key, F.lit(REASONS[1]).alias("reason")))
+        placed, marked, faulty = sound, sound, []
+        marks = [f"_missing{number}" for number in range(len(parents))]
+        for mark, (column, keys) in zip(marks, parents):
+            missing = noted(sound.select(column).distinct().join(keys, column, "left_anti"), f"{table}{mark}")
+            marked = marked.join(missing.withColumn(mark, F.lit(True)), column, "left")
             placed = placed.join(missing, column, "left_anti")
+        if parents:  # one pass finds the orphans of all parents
+            faulty.append(marked.where(F.coalesce(*marks)).select(key, F.lit(REASONS[1]).alias("reason")))
         for column in [c for t, c in UNIQUE if t == table]:
             faulty.append(later_holders(placed, key, column).select(key, F.lit(REASONS[2]).alias("reason")))
-        left = rows.where(lacking).join(chosen.select(key), key, "left_anti").withColumn("reason", F.lit(REASONS[0]))
-        kept = sound
+        kept, left = sound, rows.withColumn("reason", F.lit(None).cast("string"))
         if faulty:
             found = noted(reduce(DataFrame.unionByName, faulty).distinct(), f"{table}_faulty")
             kept = sound.join(found, key, "left_anti")
-            left = left.unionByName(rows.join(found, key).select(*left.columns))
+            left = rows.join(found, key, "left")
+        # A row that lacks a value is no reject of its own if another row of its key is complete.
+        left = left.where(F.col("reason").isNotNull() | lacking).join(chosen.select(key, F.lit(True).alias("_chosen")), key, "left")
+        left = left.where(F.col("reason").isNotNull() | F.col("_chosen").isNull())
+        left = left.select(*rows.columns, F.coalesce("reason", F.lit(REASONS[0])).alias("reason"))
         changes[table] = write_folders(spark, location, table, to_stored(kept, table))
         loaded[table] = read_folders(spark, location, STORED[table], changes[table])
         changes[rejects_table(table)] = write_folders(spark, location, rejects_table(table), left.distinct())

@@ -70,6 +70,37 @@ def test_sound_rows_are_not_shuffled(spark, scratch, tables, monkeypatch):
     assert not [table for table in TABLES if "Exchange hashpartitioning" in plans[table]]
 
 
+def test_rejected_rows_are_found_in_few_passes(spark, scratch, tables):
+    lines, read = tables["order_items"], spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    counting = spark.createDataFrame(lines.rdd.map(counted), lines.schema)
+    load_with_rejects(spark, tables | {"order_items": counting}, scratch)
+    # Repeated keys, the row chosen of each, missing orders, missing products, orphans, sound rows, rejected rows.
+    assert read.value <= 7 * lines.count()
+
+
+def test_all_rows_of_a_rejected_key_are_kept_with_one_reason(spark, scratch, tables):
+    lines = tables["order_items"]
+
+    def one(item, **new):
+        return lines.where(f"item_id = {item}").withColumns({c: F.lit(v).cast("bigint") for c, v in new.items()})
+
+    more = [one(3, quantity=None), one(2, quantity=None), one(2, order_id=99), one(4), one(5, item_id=None), one(5, item_id=90, order_id=99, product_id=99)]
+    for rows in more:
+        lines = lines.unionByName(rows)
+    load_with_rejects(spark, tables | {"order_items": lines}, scratch)
+    kept = read_stored(spark, scratch, rejects_table("order_items"), rejects_schema("order_items"))
+    found = sorted(((r.item_id, r.reason) for r in kept.collect()), key=str)
+    assert found == sorted(
+        [(None, "null_required"), (1, "null_required"), (4, "null_required"), (6, "orphan"), (90, "orphan")] + [(2, "orphan")] * 3, key=str
+    )
+    assert {r.item_id for r in read_stored(spark, scratch, "order_items").collect()} == {3, 5}
+
+
 def test_a_failed_load_changes_nothing(spark, scratch, tables):
     rebuild_tables(spark, tables, scratch)
     broken = tables["payments"].withColumn("amount", F.raise_error(F.lit("broken row")).cast("double"))
